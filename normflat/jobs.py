@@ -15,6 +15,7 @@ from normflat.operators.keys import next_key_value
 from normflat.operators.lookups import encode_lookup
 from normflat.plans import constraints as K
 from normflat.plans import denormalize as D
+from normflat.plans import estimates as E
 from normflat.plans import intake as I
 from normflat.plans import normalize as N
 from normflat.plans import reports as R
@@ -287,3 +288,26 @@ def lookup_engine_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_miss_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return I.country_miss_suggestions(_t(spark, folder, "maker_sheet"), _t(spark, folder, "country_ref"))
+
+
+# Estimates and models
+
+def approx_distinct_models_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return E.approx_distinct_models_by_country(_t(spark, folder, "model_store"), _t(spark, folder, "company_store"))
+
+
+def approx_income_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return E.approx_income_quantiles(_t(spark, folder, "income_store"))
+
+
+def approx_top_model_names(spark: SparkSession, folder: str) -> DataFrame:
+    return E.approx_top_model_names(_t(spark, folder, "model_store"))
+
+
+def founder_linked_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return E.founder_linked_groups(_t(spark, folder, "founder_store"), _t(spark, folder, "company_store"))
+
+
+def ev_flag_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return E.ev_flag_classifier(_t(spark, folder, "company_store"), _t(spark, folder, "engine_link"),
+                                _t(spark, folder, "model_store"), _t(spark, folder, "engine_ref"))
