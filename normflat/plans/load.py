@@ -149,42 +149,54 @@ def _part_of(col: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(FLAT_PARTS)).cast("int")
 
 
-def merge_flat(store: Store, company_ids: DataFrame | None = None) -> int:
+def rebuild_flat_parts(target: Store, tables: dict[str, DataFrame], parts: list[int], tag: str,
+                       one_copy: bool = True) -> int:
+    """Rewrite the given parts of the company-keyed flat table from ``tables``.
+
+    Each part is rebuilt from scratch, so companies no longer in ``tables``
+    disappear. With ``one_copy`` a company stored twice gets the rows of one
+    copy; without it, its rows repeat as the flat report's do.
+    """
+    target.schemas[FLAT_BY_COMPANY] = FLAT_BY_COMPANY_SCHEMA
+    if not parts:
+        return 0
+    picked = {name: df.where(_part_of("company_id").isin(parts)) if "company_id" in df.columns else df
+              for name, df in tables.items()}
+    companies = tables["Company"].where(_part_of("id").isin(parts))
+    picked["Company"] = companies.distinct() if one_copy else companies
+    flat = D.denormalize(picked, keep_id=True).withColumn("_part", _part_of("company_id"))
+    return target.append_parts(FLAT_BY_COMPANY, flat, "_part", parts, batch_id=tag)
+
+
+def parts_of(company_ids: DataFrame) -> list[int]:
+    """The flat-table parts holding the given company ids (at most ``FLAT_PARTS`` numbers)."""
+    return sorted({int(r["p"]) for r in company_ids.select(_part_of("company_id").alias("p")).distinct().collect()})
+
+
+def merge_flat(store: Store) -> int:
     """Bring the company-keyed flat table up to date with the store.
 
     The parts to rewrite are those holding a company touched by store commits
-    newer than the last merge (all parts on the first merge). Each rewritten
-    part is rebuilt from the store, so companies no longer stored disappear
-    and every stored company has the rows of one copy of itself. Returns the
+    newer than the last merge (all parts on the first merge). Returns the
     rows written.
     """
-    store.schemas[FLAT_BY_COMPANY] = FLAT_BY_COMPANY_SCHEMA
-    merged = [c for c in store.commits(FLAT_BY_COMPANY)]
-    upto = max([int(c.batch_id.split("-")[-1]) for c in merged], default=-1)
+    target_commits = store.commits(FLAT_BY_COMPANY)
+    upto = max([int(c.batch_id.split("-")[-1]) for c in target_commits], default=-1)
     newest = store.last_seq(exclude=FLAT_BY_COMPANY)
-    tables = store.tables()
-    if not merged:
+    if not target_commits:
         parts = list(range(FLAT_PARTS))
     else:
-        if company_ids is None:
-            fresh = [c for c in store.commits() if c.seq > upto and c.table_name in ("Company", *LOAD_ORDER)]
-            if not fresh:
-                return 0
-            ids = None
-            for c in fresh:
-                df = store._read_commits(c.table_name, [c])
-                col = "id" if c.table_name == "Company" else "company_id"
-                k = df.select(F.col(col).alias("company_id"))
-                ids = k if ids is None else ids.unionByName(k)
-            company_ids = ids
-        parts = sorted({int(r["p"]) for r in company_ids.select(_part_of("company_id").alias("p")).distinct().collect()})
-        if not parts:
+        fresh = [c for c in store.commits() if c.seq > upto and c.table_name in LOAD_ORDER]
+        if not fresh:
             return 0
-    one_copy = {name: df.where(_part_of("company_id").isin(parts)) if "company_id" in df.columns else df
-                for name, df in tables.items()}
-    one_copy["Company"] = tables["Company"].where(_part_of("id").isin(parts)).distinct()
-    flat = D.denormalize(one_copy, keep_id=True).withColumn("_part", _part_of("company_id"))
-    return store.append_parts(FLAT_BY_COMPANY, flat, "_part", parts, batch_id=f"merge-upto-{newest}")
+        ids = None
+        for c in fresh:
+            df = store._read_commits(c.table_name, [c])
+            col = "id" if c.table_name == "Company" else "company_id"
+            k = df.select(F.col(col).alias("company_id"))
+            ids = k if ids is None else ids.unionByName(k)
+        parts = parts_of(ids)
+    return rebuild_flat_parts(store, store.tables(), parts, tag=f"merge-upto-{newest}")
 
 
 def flat_upsert(store: Store) -> DataFrame:

@@ -61,33 +61,43 @@ class Store:
         self.schemas = dict(STORE_TABLES)
         if schemas:
             self.schemas.update(schemas)
+        self._log_rows: list[Commit] | None = None
 
     # Commit log
 
     def _log_path(self) -> str:
         return f"{self.root}/_commits"
 
+    def refresh(self) -> None:
+        """Forget the cached commit log so the next call reads it again."""
+        self._log_rows = None
+
     def commits(self, table: str | None = None) -> list[Commit]:
-        """Finished commits, oldest first. The log holds one small row per commit."""
-        try:
-            df = self.spark.read.schema(COMMIT_LOG).parquet(self._log_path())
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        if table is not None:
-            df = df.where(F.col("table_name") == table)
-        rows = df.collect()
-        out = [Commit(r["table_name"], r["commit_id"], r["batch_id"], r["rows"], r["seq"],
-                      list(r["parts"]) if r["parts"] is not None else None,
-                      list(r["covers"]) if r["covers"] is not None else None) for r in rows]
-        return sorted(out, key=lambda c: (c.seq, c.commit_id))
+        """Finished commits, oldest first. The log holds one small row per commit.
+
+        The log is read once per ``Store`` object and then kept up to date by
+        its own appends (one writer per store).
+        """
+        if self._log_rows is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_LOG).parquet(self._log_path()).collect()
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                rows = []
+            self._log_rows = sorted(
+                (Commit(r["table_name"], r["commit_id"], r["batch_id"], r["rows"], r["seq"],
+                        list(r["parts"]) if r["parts"] is not None else None,
+                        list(r["covers"]) if r["covers"] is not None else None) for r in rows),
+                key=lambda c: (c.seq, c.commit_id))
+        return [c for c in self._log_rows if table is None or c.table_name == table]
 
     def _log(self, table: str, commit_id: str, batch_id: str, rows: int,
              parts: list[int] | None = None, covers: list[int] | None = None) -> None:
         seq = max([c.seq for c in self.commits()], default=-1) + 1
         row = [(table, commit_id, batch_id, int(rows), seq, parts, covers)]
         self.spark.createDataFrame(row, COMMIT_LOG).coalesce(1).write.mode("append").parquet(self._log_path())
+        self._log_rows.append(Commit(table, commit_id, batch_id, int(rows), seq, parts, covers))
 
     def batch_done(self, table: str, batch_id: str) -> bool:
         return any(c.table_name == table and c.batch_id == batch_id for c in self.commits())
@@ -106,9 +116,12 @@ class Store:
         return self._read_commits(table, commits)
 
     def _read_commits(self, table: str, commits: list[Commit]) -> DataFrame:
-        paths = [f"{self.table_path(table)}/commit={c.commit_id}" for c in commits if c.rows > 0]
         if table not in self.schemas:
-            return self.spark.read.parquet(*paths) if paths else None
+            # A table without a declared schema takes it from its files; an empty
+            # commit still holds a file with the schema.
+            every = [f"{self.table_path(table)}/commit={c.commit_id}" for c in commits]
+            return self.spark.read.parquet(*every) if every else None
+        paths = [f"{self.table_path(table)}/commit={c.commit_id}" for c in commits if c.rows > 0]
         if not paths:
             return self.empty(table)
         return self.spark.read.schema(self.schemas[table]).parquet(*paths)
