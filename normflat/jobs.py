@@ -20,6 +20,7 @@ from normflat.plans import intake as I
 from normflat.plans import normalize as N
 from normflat.plans import reports as R
 from normflat.plans import sheet as S
+from normflat.session import materialize
 from normflat.sources.tables import read_export, read_table
 
 
@@ -138,7 +139,7 @@ def extract_headquarters(spark: SparkSession, folder: str) -> DataFrame:
 def round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Normalize the intake into an empty store and flatten it again."""
     country, engine = _dims(spark, folder)
-    keyed = N.keyed_rows(_t(spark, folder, "maker_sheet"), country, engine, N.NextKeys())
+    keyed = materialize(N.keyed_rows(_t(spark, folder, "maker_sheet"), country, engine, N.NextKeys()).drop("violations"), "keyed")
     tables = N.normalized_tables(keyed)
     tables["Country"], tables["Engine"] = country, engine
     return D.denormalize(tables)

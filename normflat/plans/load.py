@@ -86,16 +86,47 @@ def plan_batch(store: Store, sheet: DataFrame, batch_id: str) -> DataFrame:
     return store.read_batch(KEYED_TABLE, batch_id)
 
 
-def check_batch(store: Store, tables: dict[str, DataFrame]) -> None:
-    """Raise ``LoadRejected`` if the new rows hold nulls, over-long text or missing parents."""
-    full = dict(tables)
-    full["Country"], full["Engine"] = store.read("Country"), store.read("Engine")
-    nulls = K.check_not_null(full).where(~F.col("table_name").isin("Country", "Engine"))
-    domain = K.check_domain(full).where(~F.col("table_name").isin("Country", "Engine"))
-    problems = nulls.select("table_name", "column_name").unionByName(domain.select("table_name", "column_name"))
-    found = problems.limit(5).collect()
+def _any(arr: str, pred) -> F.Column:
+    return F.coalesce(F.exists(F.col(arr), pred), F.lit(False))
+
+
+def batch_checks() -> dict[tuple[str, str, str], F.Column]:
+    """Per generated (table, column, rule): a predicate on a keyed row that is true
+    when the row would write a null or over-long value there."""
+    lim = K.TEXT_LIMITS
+    has_hq = F.col("hq_country").isNotNull()
+    return {
+        ("Company", "brand", "not_null"): F.col("brand").isNull(),
+        ("Company", "ceo", "not_null"): F.col("ceo").isNull(),
+        ("Company", "country_id", "not_null"): F.col("country_id").isNull(),
+        ("Company", "foundation", "not_null"): F.col("foundation").isNull(),
+        ("Company", "brand", "too_long"): F.char_length("brand") > lim[("Company", "brand")],
+        ("Company", "ceo", "too_long"): F.char_length("ceo") > lim[("Company", "ceo")],
+        ("Model", "name", "not_null"): _any("models", lambda x: x.isNull()),
+        ("Model", "name", "too_long"): _any("models", lambda x: F.char_length(x) > lim[("Model", "name")]),
+        ("Founder", "full_name", "not_null"): _any("founders", lambda x: x.isNull()),
+        ("Founder", "full_name", "too_long"):
+            _any("founders", lambda x: F.char_length(x) > lim[("Founder", "full_name")]),
+        ("Headquarter", "country_id", "not_null"): has_hq & F.col("hq_country_id").isNull(),
+        ("Headquarter", "city", "not_null"): has_hq & F.col("hq_city").isNull(),
+        ("Headquarter", "city", "too_long"): F.char_length("hq_city") > lim[("Headquarter", "city")],
+        ("EngineType", "engine_id", "not_null"): _any("engine_ids", lambda x: x.isNull()),
+        ("OperatingIncome", "year", "not_null"): _any("operating_income", lambda x: x["year"].isNull()),
+        ("OperatingIncome", "income", "not_null"): _any("operating_income", lambda x: x["income"].isNull()),
+    }
+
+
+def check_batch(keyed: DataFrame) -> None:
+    """Raise ``LoadRejected`` if the keyed rows would write a null required value or
+    over-long text into any of the six tables; nothing is written before this.
+
+    All checks run as one aggregate over one scan of the keyed batch.
+    """
+    checks = batch_checks()
+    counts = keyed.agg(*[F.count_if(c).alias(f"c{i}") for i, c in enumerate(checks.values())]).first()
+    found = [(*k, counts[f"c{i}"]) for i, k in enumerate(checks) if counts[f"c{i}"]]
     if found:
-        raise LoadRejected(f"batch breaks constraints: {[tuple(r) for r in found]}")
+        raise LoadRejected(f"batch breaks constraints (table, column, rule, rows): {found}")
 
 
 def normalize_batch(store: Store, sheet: DataFrame, country_seed: DataFrame, engine_seed: DataFrame,
@@ -110,7 +141,7 @@ def normalize_batch(store: Store, sheet: DataFrame, country_seed: DataFrame, eng
     written = {}
     pending = [t for t in LOAD_ORDER if not store.batch_done(t, batch_id)]
     if pending:
-        check_batch(store, tables)
+        check_batch(keyed)
     for t in LOAD_ORDER:
         written[t] = store.append(t, tables[t], batch_id) if t in pending else 0
     return written

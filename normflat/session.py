@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_session(master: str | None = None, app_name: str = "normflat", shuffle_partitions: int | None = None) -> SparkSession:
@@ -20,6 +20,7 @@ def get_session(master: str | None = None, app_name: str = "normflat", shuffle_p
         builder = builder.master(master)
     builder = (
         builder.config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -33,8 +34,10 @@ def get_session(master: str | None = None, app_name: str = "normflat", shuffle_p
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Jobs cut lineage and keep their working tables here. When the session
-    names none (a local test run), a fresh local folder is made and set.
+    Jobs cut lineage and keep their working tables here, so the folder must
+    be on storage every executor reaches (``spark.checkpoint.dir``). Only a
+    local-mode session that names none gets a fresh folder of its own; on a
+    cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="normflat-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -53,6 +58,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage: every later use scans the written files instead
+    of recomputing the plan, and a lost executor costs a re-read rather than
+    a recomputation. Unlike ``DataFrame.checkpoint``, the plan runs once.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python file APIs can open the path."""
     if path.startswith("file://"):

@@ -4,7 +4,7 @@ Layout under the store root (any Hadoop-compatible path shared by the
 cluster)::
 
     <Table>/commit=<id>/part-*.parquet     rows appended by one commit
-    _commits/part-*.parquet                one row per finished commit
+    _commits/<seq>-<commit>.json           one record per finished commit
 
 A table's rows are the files of its *finished* commits only. Spark writes a
 commit's files first and the commit row after that, so a job stopped half
@@ -17,10 +17,11 @@ This assumes one writer per store at a time.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +35,7 @@ COMMIT_LOG = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("parts", T.ArrayType(T.IntegerType())),
     T.StructField("covers", T.ArrayType(T.IntegerType())),
+    T.StructField("path", T.StringType()),
 ])
 
 FLAT_TABLE = "Flat"
@@ -50,6 +52,7 @@ class Commit:
     seq: int
     parts: list[int] | None
     covers: list[int] | None
+    path: str | None = None
 
 
 class Store:
@@ -72,32 +75,49 @@ class Store:
         """Forget the cached commit log so the next call reads it again."""
         self._log_rows = None
 
+    def _fs(self):
+        """The Hadoop file system of the store root (any scheme the cluster reads)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._log_path())
+        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def commits(self, table: str | None = None) -> list[Commit]:
-        """Finished commits, oldest first. The log holds one small row per commit.
+        """Finished commits, oldest first. The log holds one small JSON file per commit.
 
         The log is read once per ``Store`` object and then kept up to date by
         its own appends (one writer per store).
         """
         if self._log_rows is None:
-            try:
-                rows = self.spark.read.schema(COMMIT_LOG).parquet(self._log_path()).collect()
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
+            jvm, fs = self._fs()
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(self._log_path())):
+                rows = (self.spark.read.schema(COMMIT_LOG).option("pathGlobFilter", "*.json")
+                        .json(self._log_path()).collect())
+            else:
                 rows = []
             self._log_rows = sorted(
                 (Commit(r["table_name"], r["commit_id"], r["batch_id"], r["rows"], r["seq"],
                         list(r["parts"]) if r["parts"] is not None else None,
-                        list(r["covers"]) if r["covers"] is not None else None) for r in rows),
+                        list(r["covers"]) if r["covers"] is not None else None, r["path"]) for r in rows),
                 key=lambda c: (c.seq, c.commit_id))
         return [c for c in self._log_rows if table is None or c.table_name == table]
 
     def _log(self, table: str, commit_id: str, batch_id: str, rows: int,
-             parts: list[int] | None = None, covers: list[int] | None = None) -> None:
+             parts: list[int] | None = None, covers: list[int] | None = None, path: str | None = None) -> None:
+        """Record a finished commit: write its JSON record under a temporary name,
+        then rename it into the log, so a reader never sees half a record."""
         seq = max([c.seq for c in self.commits()], default=-1) + 1
-        row = [(table, commit_id, batch_id, int(rows), seq, parts, covers)]
-        self.spark.createDataFrame(row, COMMIT_LOG).coalesce(1).write.mode("append").parquet(self._log_path())
-        self._log_rows.append(Commit(table, commit_id, batch_id, int(rows), seq, parts, covers))
+        record = {"table_name": table, "commit_id": commit_id, "batch_id": batch_id, "rows": int(rows),
+                  "seq": seq, "parts": parts, "covers": covers, "path": path}
+        jvm, fs = self._fs()
+        Path = jvm.org.apache.hadoop.fs.Path
+        final = Path(f"{self._log_path()}/{seq:012d}-{commit_id}.json")
+        tmp = Path(f"{self._log_path()}/.{seq:012d}-{commit_id}.tmp")
+        out = fs.create(tmp, False)
+        out.write(bytearray(json.dumps(record).encode("utf-8")))
+        out.close()
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not record commit {commit_id} of {table}")
+        self._log_rows.append(Commit(table, commit_id, batch_id, int(rows), seq, parts, covers, path))
 
     def batch_done(self, table: str, batch_id: str) -> bool:
         return any(c.table_name == table and c.batch_id == batch_id for c in self.commits())
@@ -107,6 +127,10 @@ class Store:
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def commit_path(self, table: str, c: Commit) -> str:
+        """Files of one commit: its own folder, or the files it adopted."""
+        return c.path or f"{self.table_path(table)}/commit={c.commit_id}"
+
     def empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], self.schemas[table])
 
@@ -119,9 +143,9 @@ class Store:
         if table not in self.schemas:
             # A table without a declared schema takes it from its files; an empty
             # commit still holds a file with the schema.
-            every = [f"{self.table_path(table)}/commit={c.commit_id}" for c in commits]
+            every = [self.commit_path(table, c) for c in commits]
             return self.spark.read.parquet(*every) if every else None
-        paths = [f"{self.table_path(table)}/commit={c.commit_id}" for c in commits if c.rows > 0]
+        paths = [self.commit_path(table, c) for c in commits if c.rows > 0]
         if not paths:
             return self.empty(table)
         return self.spark.read.schema(self.schemas[table]).parquet(*paths)
@@ -139,11 +163,23 @@ class Store:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
         commit_id = f"{batch_id}-{uuid.uuid4().hex[:12]}"
         path = f"{self.table_path(table)}/commit={commit_id}"
-        df.select(*cols).write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.schema(schema).parquet(path).count()
+        seen = Observation(f"rows-{commit_id}")
+        df.select(*cols).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        rows = int(seen.get["rows"])
         self._log(table, commit_id, batch_id, rows)
         return rows
 
+    def adopt(self, table: str, path: str, batch_id: str) -> int:
+        """Make existing Parquet files at ``path`` rows of ``table`` without copying them.
+
+        The files are read in place from then on, so they must not change
+        while the store uses them. Returns the rows adopted.
+        """
+        schema = self.schemas[table]
+        rows = self.spark.read.schema(schema).parquet(path).count()
+        self._log(table, f"{batch_id}-{uuid.uuid4().hex[:12]}", batch_id, rows, path=path)
+        return rows
+
     def row_counts(self) -> dict[str, int]:
         """Rows per table from the commit log, without scanning data."""
         counts = {name: 0 for name in self.schemas}
