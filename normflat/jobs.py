@@ -16,11 +16,12 @@ from normflat.operators.lookups import encode_lookup
 from normflat.plans import constraints as K
 from normflat.plans import denormalize as D
 from normflat.plans import estimates as E
+from normflat.plans import footprint as FP
 from normflat.plans import intake as I
 from normflat.plans import normalize as N
 from normflat.plans import reports as R
 from normflat.plans import sheet as S
-from normflat.session import materialize
+from normflat.session import materialize, scratch_path
 from normflat.sources.tables import read_export, read_table
 
 
@@ -312,3 +313,11 @@ def founder_linked_groups(spark: SparkSession, folder: str) -> DataFrame:
 def ev_flag_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return E.ev_flag_classifier(_t(spark, folder, "company_store"), _t(spark, folder, "engine_link"),
                                 _t(spark, folder, "model_store"), _t(spark, folder, "engine_ref"))
+
+
+# Storage
+
+def storage_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of the normalized tables against those of the flat report built from them."""
+    tables = read_export(spark, folder)
+    return FP.storage_footprint(tables, D.denormalize(tables), scratch_path(spark, "footprint"))
