@@ -182,8 +182,12 @@ class Intake:
             return {k: 0 for k in self.store}
         return {k: next_id(v) for k, v in self.store.items()}
 
-    def keyed(self, only_clean: bool, empty_store: bool = False) -> list[tuple[int, dict, dict]]:
-        """``(company_id, raw, parsed)`` of the rows a load takes, in key order."""
+    def keyed(self, only_clean: bool, empty_store: bool = False,
+              files: set[str] | None = None) -> list[tuple[int, dict, dict]]:
+        """``(company_id, raw, parsed)`` of the rows a load takes, in key order.
+
+        ``files`` limits the batch to those workbooks.
+        """
         bad_files = {r["src_file"] for r, b in zip(self.rows, self.bad) if b}
         keys = self.next_keys(empty_store)
         out = []
@@ -191,15 +195,18 @@ class Intake:
         for r, p in zip(self.rows, self.parsed):
             if only_clean and r["src_file"] in bad_files:
                 continue
+            if files is not None and r["src_file"] not in files:
+                continue
             out.append((k, r, p))
             k += 1
         return out
 
-    def children(self, only_clean: bool, empty_store: bool = False) -> dict[str, list[tuple]]:
+    def children(self, only_clean: bool, empty_store: bool = False,
+                 files: set[str] | None = None) -> dict[str, list[tuple]]:
         keys = self.next_keys(empty_store)
         nm, nf, nh = keys["model_store"], keys["founder_store"], keys["headquarter_store"]
         out = defaultdict(list)
-        for cid, r, p in self.keyed(only_clean, empty_store):
+        for cid, r, p in self.keyed(only_clean, empty_store, files):
             for pos, name in enumerate(p["models"] or []):
                 out["Model"].append((nm, cid, pos, name))
                 nm += 1
@@ -217,13 +224,13 @@ class Intake:
                 out["OperatingIncome"].append((cid, line, y, i))
         return out
 
-    def round_trip(self) -> Counter:
+    def round_trip(self, files: set[str] | None = None) -> Counter:
         """Flat rows of the loaded rows after a load into an empty store."""
         engine_label = {}
         for e in self.engine:
             engine_label.setdefault(e["id"], e["type"])
         out = Counter()
-        for _, r, p in self.keyed(only_clean=True, empty_store=True):
+        for _, r, p in self.keyed(only_clean=True, empty_store=True, files=files):
             ids = sorted(min(self.engines[e]) for e in p["engine_types"])
             income = sorted(p["operating_income"])
             out[(
