@@ -1,6 +1,6 @@
 """Estimates over the store: distinct counts, quantiles, frequent names, a flag model.
 
-Sketch-based aggregates (HyperLogLog++ for distinct counts, Greenwald-Khanna
+Sketch-based aggregates (HyperLogLog for distinct counts, Greenwald-Khanna
 for quantiles) merge map-side, so their cost per group is fixed however hot
 the group. Frequent names are counted exactly with a combining aggregate,
 which is cheaper than any sketch at these cardinalities and trivially within
@@ -16,13 +16,21 @@ from normflat.operators.lookups import decode_lookup
 from normflat.plans.reports import company_countries
 
 
-def approx_distinct_models_by_country(model: DataFrame, company: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct model names per company country (relative error ``rsd``)."""
+def approx_distinct_models_by_country(model: DataFrame, company: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct model names per company country.
+
+    Each country keeps one HyperLogLog sketch of at most ``2 ** lg_k``
+    registers (relative error about ``1.04 / sqrt(2 ** lg_k)``, under 1% at
+    the default), built map-side and merged after the shuffle. Small
+    countries stay in the sketch's list mode, whose 26-bit coupons almost
+    never collide, so their counts are practically exact.
+    """
     c = company_countries(company)
     m = model.where(F.col("name").isNotNull()).select("company_id", "name")
     j = m.join(c, m["company_id"] == c["id"], "inner")
-    return j.groupBy(F.col("country_id").cast("int").alias("country_id")).agg(
-        F.approx_count_distinct("name", rsd).cast("bigint").alias("distinct_models"))
+    agg = j.groupBy(F.col("country_id").cast("int").alias("country_id")).agg(
+        F.hll_sketch_agg("name", lg_k).alias("_sketch"))
+    return agg.select("country_id", F.hll_sketch_estimate("_sketch").cast("bigint").alias("distinct_models"))
 
 
 def approx_income_quantiles(income: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -52,30 +60,34 @@ def founder_links(founder: DataFrame, company: DataFrame) -> DataFrame:
     return pairs.join(ids, "company_id", "left_semi")
 
 
-def founder_linked_groups(founder: DataFrame, company: DataFrame, max_rounds: int = 100) -> DataFrame:
+def founder_linked_groups(founder: DataFrame, company: DataFrame) -> DataFrame:
     """Connected components of companies that share founder names.
 
-    Min-label propagation over the bipartite company-name graph: each round a
-    name takes the smallest label of its companies and each company the
-    smallest label of its names. Every round is two aggregates (which combine
-    map-side, so a name shared by many companies stays cheap) and ends with a
-    checkpoint so the lineage stays one round long. It stops when no label
-    changes.
+    Min-label propagation over the bipartite company-name graph with pointer
+    jumping: each round a name takes the smallest label of its companies,
+    each company the smallest label of its names, and then the label of its
+    label. The jump halves the remaining distance along a chain, so the
+    rounds grow with the logarithm of the longest chain, not its length.
+    Every step is an aggregate or an equi-join (names shared by many
+    companies combine map-side); each round ends with a checkpoint so the
+    lineage stays one round long. Labels only decrease, so the loop ends,
+    when a round changes none.
     """
     pairs = founder_links(founder, company).checkpoint()
     labels = pairs.select("company_id").distinct().withColumn("label", F.col("company_id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         name_min = pairs.join(labels, "company_id").groupBy("name").agg(F.min("label").alias("nl"))
         cand = pairs.join(name_min, "name").groupBy("company_id").agg(F.min("nl").alias("cl"))
-        new = labels.join(cand, "company_id", "left").select(
-            "company_id", F.least("label", F.coalesce("cl", "label")).alias("label"), F.col("label").alias("_old"))
-        new = new.checkpoint()
+        step = labels.join(cand, "company_id", "left").select(
+            "company_id", F.least("label", F.coalesce("cl", "label")).alias("label"),
+            F.col("label").alias("_old"))
+        hop = step.select(F.col("company_id").alias("_via"), F.col("label").alias("_hop"))
+        new = step.join(hop, step["label"] == hop["_via"], "left").select(
+            "company_id", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old").checkpoint()
         changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new.drop("_old")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"founder groups did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     out = labels.join(sizes, "label").where(F.col("group_size") >= 2)
     return out.select("company_id", F.col("label").alias("group_id"), "group_size")
