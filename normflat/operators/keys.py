@@ -6,8 +6,12 @@ depend on partitioning. Keys are therefore built from running sums in two
 levels:
 
 1. rows are cut into buckets of at most ``bucket_size`` consecutive order
-   values, and each bucket is totalled (a small table: one row per bucket);
-2. a running sum over the bucket totals gives each bucket its offset;
+   values, and each bucket is totalled (one row per bucket);
+2. a running sum over the bucket totals gives each bucket its offset. The
+   bucket table grows with the data too, so it is range-partitioned in
+   order: each range is totalled (one row per range, a few thousand at
+   most), the range totals get a running sum, and each range adds its own
+   running sum on top;
 3. a running sum inside each bucket (a window partitioned by bucket, so each
    task sorts at most one bucket) gives the row its place.
 
@@ -48,12 +52,7 @@ def running_offsets(rows: DataFrame, group_cols: list[str], order_col: str,
     bucket_keys = [*group_cols, "_bucket"]
 
     totals = b.groupBy(*bucket_keys).agg(*[F.sum(f"_w_{n}").alias(f"_t_{n}") for n in names])
-    # One row per bucket: the global running sum is cheap at any data size.
-    all_buckets = Window.orderBy(*bucket_keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = totals.select(
-        *bucket_keys,
-        *[(F.sum(f"_t_{n}").over(all_buckets) - F.col(f"_t_{n}")).alias(f"_o_{n}") for n in names],
-    )
+    offsets = exclusive_running_sums(totals, bucket_keys, {n: f"_t_{n}" for n in names}, "_o_")
 
     in_bucket = (
         Window.partitionBy(*bucket_keys)
@@ -67,6 +66,32 @@ def running_offsets(rows: DataFrame, group_cols: list[str], order_col: str,
     ).drop(*[f"_{p}_{n}" for p in ("w", "l", "o") for n in names], "_bucket")
 
 
+def exclusive_running_sums(df: DataFrame, order_cols: list[str], sums: dict[str, str], prefix: str,
+                           ranges: int | None = None) -> DataFrame:
+    """``order_cols`` plus, for every ``name -> col``, ``prefix + name`` = the sum of
+    ``col`` over all rows strictly before this one in ``order_cols`` order.
+
+    ``order_cols`` must be unique. The table is range-partitioned on the
+    order into ``ranges`` parts (the session's shuffle partitions by default);
+    a running sum over the per-range totals, then one inside each range,
+    keeps every task to one range however large the table grows.
+    """
+    spark = df.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    r = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
+    range_totals = r.groupBy("_range").agg(*[F.sum(c).alias(f"_rt_{k}") for k, c in sums.items()])
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    range_offsets = range_totals.select(
+        "_range", *[(F.sum(f"_rt_{k}").over(before) - F.col(f"_rt_{k}")).alias(f"_ro_{k}") for k in sums])
+    inside = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow)
+    local = r.select("_range", *order_cols,
+                     *[(F.sum(c).over(inside) - F.col(c)).alias(f"_lo_{k}") for k, c in sums.items()])
+    joined = local.join(F.broadcast(range_offsets), "_range")
+    return joined.select(*order_cols, *[(F.col(f"_ro_{k}") + F.col(f"_lo_{k}")).alias(f"{prefix}{k}")
+                                        for k in sums])
+
+
 def expand_copies(df: DataFrame, copies: str, out: str = "copy", chunk: int = 4096) -> DataFrame:
     """Turn one row with ``copies`` = n into n rows with ``out`` = 0..n-1.
 
