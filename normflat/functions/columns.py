@@ -65,9 +65,8 @@ def parse_int_field(c: Column | str, type_name: str = "bigint") -> Column:
 
     Anything else (decimals, digit separators, empty text, overflow) is null.
     """
-    c = _col(c)
-    digits = F.regexp_extract(c, INTEGER_FIELD_PATTERN, 1)
-    return F.when(c.rlike(INTEGER_FIELD_PATTERN), digits.try_cast(type_name))
+    digits = F.regexp_extract(_col(c), INTEGER_FIELD_PATTERN, 1)
+    return F.when(digits != F.lit(""), digits.try_cast(type_name))
 
 
 def parse_pair(c: Column | str, sep: str = ": ") -> Column:

@@ -22,7 +22,7 @@ from normflat.plans import normalize as N
 from normflat.plans import reports as R
 from normflat.plans import sheet as S
 from normflat.session import materialize, scratch_path
-from normflat.sources.tables import read_export, read_table
+from normflat.sources.tables import read_export, read_sheet, read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,24 +47,24 @@ def _all_rows_keyed(spark, folder, keys: N.NextKeys | None = None) -> DataFrame:
     """Every non-blank sheet row keyed as a new company, without rejecting workbooks."""
     country, engine = _dims(spark, folder)
     keys = keys or store_next_keys(spark, folder)
-    return N.keyed_rows(_t(spark, folder, "maker_sheet"), country, engine, keys, only_clean_workbooks=False)
+    return N.keyed_rows(read_sheet(spark, folder), country, engine, keys, only_clean_workbooks=False)
 
 
 # Intake parsing, validation and keys
 
 def parse_wide_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Typed records of the non-blank intake rows."""
-    return S.parse_wide_rows(_t(spark, folder, "maker_sheet"))
+    return S.parse_wide_rows(read_sheet(spark, folder))
 
 
 def validate_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule violation of the intake batch per sheet row and column."""
-    return S.violations(_t(spark, folder, "maker_sheet"), *_dims(spark, folder))
+    return S.violations(read_sheet(spark, folder), *_dims(spark, folder))
 
 
 def workbook_load_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a load would accept each workbook, with its violation counts."""
-    return S.workbook_status(_t(spark, folder, "maker_sheet"), *_dims(spark, folder))
+    return S.workbook_status(read_sheet(spark, folder), *_dims(spark, folder))
 
 
 def next_company_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +140,7 @@ def extract_headquarters(spark: SparkSession, folder: str) -> DataFrame:
 def round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Normalize the intake into an empty store and flatten it again."""
     country, engine = _dims(spark, folder)
-    keyed = materialize(N.keyed_rows(_t(spark, folder, "maker_sheet"), country, engine, N.NextKeys()).drop("violations"), "keyed")
+    keyed = materialize(N.keyed_rows(read_sheet(spark, folder), country, engine, N.NextKeys()).drop("violations"), "keyed")
     tables = N.normalized_tables(keyed)
     tables["Country"], tables["Engine"] = country, engine
     return D.denormalize(tables)
@@ -261,35 +261,35 @@ def founders_in_many_companies(spark: SparkSession, folder: str) -> DataFrame:
 # Intake profiles
 
 def sheet_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return I.sheet_exact_duplicates(_t(spark, folder, "maker_sheet"))
+    return I.sheet_exact_duplicates(read_sheet(spark, folder))
 
 
 def brands_repeated(spark: SparkSession, folder: str) -> DataFrame:
-    return I.brands_repeated(_t(spark, folder, "maker_sheet"))
+    return I.brands_repeated(read_sheet(spark, folder))
 
 
 def late_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    return I.late_workbooks(_t(spark, folder, "maker_sheet"))
+    return I.late_workbooks(read_sheet(spark, folder))
 
 
 def rows_per_workbook(spark: SparkSession, folder: str) -> DataFrame:
-    return I.rows_per_workbook(_t(spark, folder, "maker_sheet"))
+    return I.rows_per_workbook(read_sheet(spark, folder))
 
 
 def batch_brands_in_store(spark: SparkSession, folder: str) -> DataFrame:
-    return I.batch_brands_in_store(_t(spark, folder, "maker_sheet"), _t(spark, folder, "company_store"))
+    return I.batch_brands_in_store(read_sheet(spark, folder), _t(spark, folder, "company_store"))
 
 
 def unknown_engine_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return I.unknown_engine_labels(_t(spark, folder, "maker_sheet"), _t(spark, folder, "engine_ref"))
+    return I.unknown_engine_labels(read_sheet(spark, folder), _t(spark, folder, "engine_ref"))
 
 
 def lookup_engine_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return I.lookup_engine_ids(_t(spark, folder, "maker_sheet"), _t(spark, folder, "engine_ref"))
+    return I.lookup_engine_ids(read_sheet(spark, folder), _t(spark, folder, "engine_ref"))
 
 
 def country_miss_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    return I.country_miss_suggestions(_t(spark, folder, "maker_sheet"), _t(spark, folder, "country_ref"))
+    return I.country_miss_suggestions(read_sheet(spark, folder), _t(spark, folder, "country_ref"))
 
 
 # Estimates and models

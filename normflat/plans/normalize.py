@@ -4,8 +4,9 @@ The plan of a load:
 
 1. drop blank rows and collapse exact copies into one row with a count
    (a map-side pre-aggregation, so a row copied many times costs little);
-2. parse and validate every row (``plans.sheet.annotate``), then drop every
-   workbook that has a violation, so a workbook loads all or nothing;
+2. parse and validate every row (``plans.sheet.annotate``) once, writing
+   the result, then drop every workbook that has a violation, so a workbook
+   loads all or nothing;
 3. number the accepted rows and their child items with dense keys that
    continue from the store's maxima (``operators.keys``);
 4. expand copies back and generate the Company, Model, Founder, Headquarter,
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from normflat.operators.keys import expand_copies, running_offsets
 from normflat.plans.sheet import annotate, non_blank
+from normflat.session import materialize
 from normflat.sources.tables import MAKER_SHEET
 
 CHILD_KEYED = ["Company", "Model", "Founder", "Headquarter"]
@@ -58,7 +60,10 @@ def keyed_rows(sheet: DataFrame, country: DataFrame, engine: DataFrame, keys: Ne
     ``model_base``, ``founder_base``, ``hq_base``: the ids of the first copy's
     company and of its first child item of each kind.
     """
-    a = annotate(collapse_copies(sheet), country, engine, keep=["_copies"])
+    # Parsing and validation are the CPU-heavy part; they run once and are
+    # written, so the rejection list, the key offsets and the rows all scan
+    # the written result instead of parsing the sheet again.
+    a = materialize(annotate(collapse_copies(sheet), country, engine, keep=["_copies"]), "parsed")
     if only_clean_workbooks:
         bad = a.where(F.size("violations") > 0).select("src_file").distinct()
         a = a.join(bad, "src_file", "left_anti")

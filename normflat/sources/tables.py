@@ -133,3 +133,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All eight normalized tables of an exported store, by normalized name."""
     return {k: read_table(spark, folder, v) for k, v in EXPORT_NAMES.items()}
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when its scan yields fewer tasks than the
+    session runs at once.
+
+    A large intake arrives as many files and scans in parallel as it is. A
+    small one packed in a single file and row group would parse in one task,
+    so it is spread first. Hashing on the row's own key keeps the placement
+    deterministic, so a recomputed task sees the same rows.
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
+
+
+def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The intake sheet of an export folder, spread over the session's task slots."""
+    return spread(read_table(spark, folder, "maker_sheet"), ["src_file", "src_row"])
