@@ -79,17 +79,13 @@ def collect_income(income: DataFrame) -> DataFrame:
     """``(company_id, operating_income)``: 'year: income' lines ordered by year, then income.
 
     Identical (company, year, income) rows are counted first and their line
-    repeated, so a repeated row costs one aggregate entry.
+    repeated, so a repeated row costs one aggregate entry. A company whose
+    incomes are all null keeps its row, with null text.
     """
-    counted = (
-        income.where(F.col("income").isNotNull())
-        .groupBy("company_id", "year", "income").agg(F.count(F.lit(1)).alias("_n"))
-    )
+    counted = income.groupBy("company_id", "year", "income").agg(F.count(F.lit(1)).alias("_n"))
     line = C.format_pair("year", "income")
-    text = F.array_join(F.array_repeat(line, F.col("_n").cast("int")), "\n")
-    companies = income.select("company_id").distinct()
-    agg = ordered_string_agg(counted, "company_id", ["year", "income"], text, "\n", "operating_income")
-    return companies.join(agg, "company_id", "left")
+    text = F.when(F.col("income").isNotNull(), F.array_join(F.array_repeat(line, F.col("_n").cast("int")), "\n"))
+    return ordered_string_agg(counted, "company_id", ["year", "income"], text, "\n", "operating_income")
 
 
 def assemble_flat(company_rendered: DataFrame, parts: list[DataFrame], keep_id: bool = False) -> DataFrame:

@@ -124,3 +124,22 @@ def test_round_trip(spark, scale):
     got = rows_of_spark(jobs.round_trip(spark, data_dir(scale)))
     assert got == want, diff(got, want)
     assert sum(want.values()) > 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_country_miss_suggestions(spark, scale):
+    m = model(scale)
+    cells = Counter(r["country"] for r in m.rows if r["country"] is not None)
+    folded = {}
+    for c in sorted(m.country, key=lambda c: c["id"]):
+        if c["nicename"] is not None:
+            folded.setdefault(c["nicename"].strip().casefold(), c)
+    want = Counter()
+    for cell, n in cells.items():
+        if cell in m.countries:
+            continue
+        hit = folded.get(cell.strip().casefold())
+        want[(cell, n, hit["id"] if hit else None, hit["nicename"] if hit else None)] += 1
+    got = rows_of_spark(jobs.country_miss_suggestions(spark, data_dir(scale)))
+    assert got == want, diff(got, want)
+    assert any(k[2] is not None for k in want)
