@@ -14,7 +14,8 @@ restarted on the same location resumes where it stopped:
   picked up when the company arrives.
 * ``rows_per_event_day`` is a streaming aggregate of sheet rows per day of
   save time, with rows that arrived more than the allowed lateness after
-  that day counted apart from the on-time rows.
+  that day counted apart from the on-time rows. Its complete result is
+  written as Parquet at every micro-batch.
 """
 
 from __future__ import annotations
@@ -113,9 +114,31 @@ def rows_per_event_day(sheet_stream: DataFrame, lateness_days: int = 7) -> DataF
     )
 
 
-def start_event_day_counts(counts: DataFrame, sink_table: str, checkpoint: str) -> StreamingQuery:
-    """Run ``rows_per_event_day`` into an in-memory table, replaced with the full result each batch."""
-    return (
-        counts.writeStream.outputMode("complete").format("memory").queryName(sink_table)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+def start_event_day_counts(counts: DataFrame, target: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Run ``rows_per_event_day`` and keep its full result as Parquet under ``target``.
+
+    Each micro-batch carries the complete counts (one row per event day), and
+    writes them as a new numbered folder; ``read_event_day_counts`` reads
+    the newest one, so a reader never sees a half-written result.
+    """
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/epoch={epoch:012d}")
+
+    w = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    return w.start()
+
+
+def read_event_day_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete result written by ``start_event_day_counts``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = sorted(s.getPath().getName() for s in fs.listStatus(path)
+                  if s.getPath().getName().startswith("epoch=")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+    if not done:
+        raise FileNotFoundError(f"no finished result under {target}")
+    return spark.read.parquet(f"{target}/{done[-1]}")
