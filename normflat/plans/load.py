@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from normflat.operators.keys import next_key_value
 from normflat.plans import constraints as K
 from normflat.plans import denormalize as D
 from normflat.plans import normalize as N
@@ -69,11 +68,12 @@ def seed_dimensions(store: Store, country_seed: DataFrame, engine_seed: DataFram
 
 
 def store_next_keys(store: Store) -> N.NextKeys:
+    """First free id of each generated-key table, from the commit log."""
     return N.NextKeys(
-        company=next_key_value(store.read("Company")),
-        model=next_key_value(store.read("Model")),
-        founder=next_key_value(store.read("Founder")),
-        headquarter=next_key_value(store.read("Headquarter")),
+        company=store.next_id("Company"),
+        model=store.next_id("Model"),
+        founder=store.next_id("Founder"),
+        headquarter=store.next_id("Headquarter"),
     )
 
 

@@ -36,6 +36,7 @@ COMMIT_LOG = T.StructType([
     T.StructField("parts", T.ArrayType(T.IntegerType())),
     T.StructField("covers", T.ArrayType(T.IntegerType())),
     T.StructField("path", T.StringType()),
+    T.StructField("max_id", T.LongType()),
 ])
 
 FLAT_TABLE = "Flat"
@@ -53,6 +54,7 @@ class Commit:
     parts: list[int] | None
     covers: list[int] | None
     path: str | None = None
+    max_id: int | None = None
 
 
 class Store:
@@ -97,17 +99,19 @@ class Store:
             self._log_rows = sorted(
                 (Commit(r["table_name"], r["commit_id"], r["batch_id"], r["rows"], r["seq"],
                         list(r["parts"]) if r["parts"] is not None else None,
-                        list(r["covers"]) if r["covers"] is not None else None, r["path"]) for r in rows),
+                        list(r["covers"]) if r["covers"] is not None else None, r["path"], r["max_id"])
+                 for r in rows),
                 key=lambda c: (c.seq, c.commit_id))
         return [c for c in self._log_rows if table is None or c.table_name == table]
 
     def _log(self, table: str, commit_id: str, batch_id: str, rows: int,
-             parts: list[int] | None = None, covers: list[int] | None = None, path: str | None = None) -> None:
+             parts: list[int] | None = None, covers: list[int] | None = None, path: str | None = None,
+             max_id: int | None = None) -> None:
         """Record a finished commit: write its JSON record under a temporary name,
         then rename it into the log, so a reader never sees half a record."""
         seq = max([c.seq for c in self.commits()], default=-1) + 1
         record = {"table_name": table, "commit_id": commit_id, "batch_id": batch_id, "rows": int(rows),
-                  "seq": seq, "parts": parts, "covers": covers, "path": path}
+                  "seq": seq, "parts": parts, "covers": covers, "path": path, "max_id": max_id}
         jvm, fs = self._fs()
         Path = jvm.org.apache.hadoop.fs.Path
         final = Path(f"{self._log_path()}/{seq:012d}-{commit_id}.json")
@@ -117,7 +121,7 @@ class Store:
         out.close()
         if not fs.rename(tmp, final):
             raise OSError(f"could not record commit {commit_id} of {table}")
-        self._log_rows.append(Commit(table, commit_id, batch_id, int(rows), seq, parts, covers, path))
+        self._log_rows.append(Commit(table, commit_id, batch_id, int(rows), seq, parts, covers, path, max_id))
 
     def batch_done(self, table: str, batch_id: str) -> bool:
         return any(c.table_name == table and c.batch_id == batch_id for c in self.commits())
@@ -164,10 +168,13 @@ class Store:
         commit_id = f"{batch_id}-{uuid.uuid4().hex[:12]}"
         path = f"{self.table_path(table)}/commit={commit_id}"
         seen = Observation(f"rows-{commit_id}")
-        df.select(*cols).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(seen.get["rows"])
-        self._log(table, commit_id, batch_id, rows)
-        return rows
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if "id" in schema.names:
+            metrics.append(F.max("id").cast("bigint").alias("max_id"))
+        df.select(*cols).observe(seen, *metrics).write.mode("errorifexists").parquet(path)
+        got = seen.get
+        self._log(table, commit_id, batch_id, int(got["rows"]), max_id=got.get("max_id"))
+        return int(got["rows"])
 
     def adopt(self, table: str, path: str, batch_id: str) -> int:
         """Make existing Parquet files at ``path`` rows of ``table`` without copying them.
@@ -176,9 +183,26 @@ class Store:
         while the store uses them. Returns the rows adopted.
         """
         schema = self.schemas[table]
-        rows = self.spark.read.schema(schema).parquet(path).count()
-        self._log(table, f"{batch_id}-{uuid.uuid4().hex[:12]}", batch_id, rows, path=path)
-        return rows
+        df = self.spark.read.schema(schema).parquet(path)
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if "id" in schema.names:
+            metrics.append(F.max("id").cast("bigint").alias("max_id"))
+        got = df.agg(*metrics).first().asDict()
+        self._log(table, f"{batch_id}-{uuid.uuid4().hex[:12]}", batch_id, int(got["rows"]), path=path,
+                  max_id=got.get("max_id"))
+        return int(got["rows"])
+
+    def next_id(self, table: str) -> int:
+        """The first free ``id`` of ``table``: its largest id + 1, or 0 when it has none.
+
+        Every commit records its largest id as it is written, so this reads
+        the log instead of scanning the table.
+        """
+        ids = [c.max_id for c in self.commits(table) if c.rows > 0]
+        if any(i is None for i in ids):
+            row = self.read(table).agg(F.max("id").alias("m")).first()
+            return 0 if row["m"] is None else int(row["m"]) + 1
+        return max(ids) + 1 if ids else 0
 
     def row_counts(self) -> dict[str, int]:
         """Rows per table from the commit log, without scanning data."""
