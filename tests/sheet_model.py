@@ -165,17 +165,17 @@ def next_id(rows: list[dict]) -> int:
 class Intake:
     """Parsed, validated and keyed intake rows of one folder of tables."""
 
-    def __init__(self, folder: str):
-        self.sheet = load(folder, "maker_sheet")
-        self.country = load(folder, "country_ref")
-        self.engine = load(folder, "engine_ref")
+    def __init__(self, folder: str | None = None, *, sheet=None, country=None, engine=None, store=None):
+        self.sheet = sheet if folder is None else load(folder, "maker_sheet")
+        self.country = country if folder is None else load(folder, "country_ref")
+        self.engine = engine if folder is None else load(folder, "engine_ref")
         self.countries = label_ids(self.country, "nicename")
         self.engines = label_ids(self.engine, "type")
         self.rows = sorted((r for r in self.sheet if not is_blank(r)), key=lambda r: (r["src_file"], r["src_row"]))
         self.parsed = [parse(r) for r in self.rows]
         self.bad = [violations(r, p, self.countries, self.engines) for r, p in zip(self.rows, self.parsed)]
-        self.store = {n: load(folder, n) for n in ["company_store", "model_store", "founder_store",
-                                                     "headquarter_store"]}
+        names = ["company_store", "model_store", "founder_store", "headquarter_store"]
+        self.store = {n: load(folder, n) for n in names} if folder is not None else (store or {n: [] for n in names})
 
     def next_keys(self, empty: bool = False) -> dict[str, int]:
         if empty:
