@@ -31,8 +31,10 @@ from normflat.sources.tables import FLAT, LOAD_ORDER
 KEYED_TABLE = "_KeyedBatch"
 FLAT_BY_COMPANY = "FlatByCompany"
 FLAT_BY_COMPANY_SCHEMA = T.StructType([T.StructField("company_id", T.LongType()), *FLAT.fields])
-# Number of hash parts of the company-keyed flat table; a merge rewrites only changed parts.
-FLAT_PARTS = 64
+# Companies per part of the company-keyed flat table. Parts are id ranges,
+# so the new companies of a load (consecutive ids above the stored maximum)
+# fall into a few new parts and a merge rewrites only those.
+FLAT_PART_SPAN = 1_000_000
 
 
 class LoadRejected(ValueError):
@@ -177,7 +179,21 @@ def daily_refresh(store: Store, sheet: DataFrame, day: str, country_seed: DataFr
 
 
 def _part_of(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(FLAT_PARTS)).cast("int")
+    return F.floor(F.col(col) / F.lit(FLAT_PART_SPAN)).cast("int")
+
+
+def _in_parts(col: str, parts: list[int]) -> F.Column:
+    """``col`` lies in one of ``parts``, as id ranges, so Parquet statistics can skip row groups."""
+    runs: list[list[int]] = []
+    for p in sorted(set(parts)):
+        if runs and p == runs[-1][1] + 1:
+            runs[-1][1] = p
+        else:
+            runs.append([p, p])
+    cond = F.lit(False)
+    for lo, hi in runs:
+        cond = cond | F.col(col).between(lo * FLAT_PART_SPAN, (hi + 1) * FLAT_PART_SPAN - 1)
+    return cond
 
 
 def rebuild_flat_parts(target: Store, tables: dict[str, DataFrame], parts: list[int], tag: str,
@@ -186,36 +202,38 @@ def rebuild_flat_parts(target: Store, tables: dict[str, DataFrame], parts: list[
 
     Each part is rebuilt from scratch, so companies no longer in ``tables``
     disappear. With ``one_copy`` a company stored twice gets the rows of one
-    copy; without it, its rows repeat as the flat report's do.
+    copy; without it, its rows repeat as the flat report's do. Only rows of
+    the given id ranges are read.
     """
     target.schemas[FLAT_BY_COMPANY] = FLAT_BY_COMPANY_SCHEMA
     if not parts:
         return 0
-    picked = {name: df.where(_part_of("company_id").isin(parts)) if "company_id" in df.columns else df
+    picked = {name: df.where(_in_parts("company_id", parts)) if "company_id" in df.columns else df
               for name, df in tables.items()}
-    companies = tables["Company"].where(_part_of("id").isin(parts))
+    companies = tables["Company"].where(_in_parts("id", parts))
     picked["Company"] = companies.distinct() if one_copy else companies
     flat = D.denormalize(picked, keep_id=True).withColumn("_part", _part_of("company_id"))
     return target.append_parts(FLAT_BY_COMPANY, flat, "_part", parts, batch_id=tag)
 
 
 def parts_of(company_ids: DataFrame) -> list[int]:
-    """The flat-table parts holding the given company ids (at most ``FLAT_PARTS`` numbers)."""
-    return sorted({int(r["p"]) for r in company_ids.select(_part_of("company_id").alias("p")).distinct().collect()})
+    """The flat-table parts (id ranges) holding the given company ids."""
+    return sorted({int(r["p"]) for r in company_ids.where(F.col("company_id").isNotNull())
+                   .select(_part_of("company_id").alias("p")).distinct().collect()})
 
 
 def merge_flat(store: Store) -> int:
     """Bring the company-keyed flat table up to date with the store.
 
     The parts to rewrite are those holding a company touched by store commits
-    newer than the last merge (all parts on the first merge). Returns the
-    rows written.
+    newer than the last merge (every part holding a company on the first
+    merge). Returns the rows written.
     """
     target_commits = store.commits(FLAT_BY_COMPANY)
     upto = max([int(c.batch_id.split("-")[-1]) for c in target_commits], default=-1)
     newest = store.last_seq(exclude=FLAT_BY_COMPANY)
     if not target_commits:
-        parts = list(range(FLAT_PARTS))
+        parts = parts_of(store.read("Company").select(F.col("id").alias("company_id")))
     else:
         fresh = [c for c in store.commits() if c.seq > upto and c.table_name in LOAD_ORDER]
         if not fresh:

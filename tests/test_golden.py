@@ -204,3 +204,19 @@ def test_two_headquarters_give_two_flat_rows(spark, tmp_path):
     flat = L.denormalize_to_flat(store, "flat")
     hq = sorted(r["headquarters"] for r in flat.where("brand = 'Aster'").collect())
     assert hq == ["Kiel, Germany", "Lund, Sweden"]
+
+
+def test_keyed_flat_merge_rewrites_only_touched_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(L, "FLAT_PART_SPAN", 2)
+    store = Store(spark, str(tmp_path / "store"))
+    country, engine = dims(spark)
+    L.normalize_batch(store, sheet_frame(spark, GOLDEN), country, engine)
+    first = sorted(tuple(r) for r in L.flat_upsert(store).collect())
+    assert [r[0] for r in first] == [0, 1, 2]
+    L.normalize_batch(store, sheet_frame(spark, GOLDEN, "intake/2024-05-14/golden.xlsx"), country, engine)
+    second = sorted(tuple(r) for r in L.flat_upsert(store).collect())
+    assert [r[0] for r in second] == [0, 1, 2, 3, 4, 5]
+    assert [r[1:] for r in second[3:]] == [r[1:] for r in first]
+    last = store.commits(L.FLAT_BY_COMPANY)[-1]
+    assert last.covers == [1, 2]
+    assert sorted(tuple(r) for r in L.flat_upsert(store).collect()) == second
