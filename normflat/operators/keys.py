@@ -87,6 +87,7 @@ def exclusive_running_sums(df: DataFrame, order_cols: list[str], sums: dict[str,
                                                                             Window.currentRow)
     local = r.select("_range", *order_cols,
                      *[(F.sum(c).over(inside) - F.col(c)).alias(f"_lo_{k}") for k, c in sums.items()])
+    # One row per range: at most ``n`` rows, whatever the size of the data.
     joined = local.join(F.broadcast(range_offsets), "_range")
     return joined.select(*order_cols, *[(F.col(f"_ro_{k}") + F.col(f"_lo_{k}")).alias(f"{prefix}{k}")
                                         for k in sums])
