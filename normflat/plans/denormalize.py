@@ -65,8 +65,10 @@ def collect_engine_types(link: DataFrame, engine: DataFrame) -> DataFrame:
     """``(company_id, engine_types)``: labels in engine id order joined by ', '.
 
     Links are first counted per (company, engine), so a repeated link costs
-    one row; its label is then repeated that many times. Links to no engine
-    are left out, and a company with none left gets null.
+    one row; its label is then repeated that many times. A company's group
+    therefore holds at most one entry per engine id, however many links it
+    has. Links to no engine are left out, and a company with none left gets
+    null.
     """
     counted = link.groupBy("company_id", "engine_id").agg(F.count(F.lit(1)).alias("_n"))
     d = decode_lookup(counted, "engine_id", engine, "id", "type", "_type")
@@ -79,13 +81,16 @@ def collect_income(income: DataFrame) -> DataFrame:
     """``(company_id, operating_income)``: 'year: income' lines ordered by year, then income.
 
     Identical (company, year, income) rows are counted first and their line
-    repeated, so a repeated row costs one aggregate entry. A company whose
-    incomes are all null keeps its row, with null text.
+    repeated, so a repeated row costs one aggregate entry. Lines are joined
+    per (company, year) in parallel, then per company in year order, so a
+    company with very many lines is never one group. A company whose incomes
+    are all null keeps its row, with null text.
     """
     counted = income.groupBy("company_id", "year", "income").agg(F.count(F.lit(1)).alias("_n"))
     line = C.format_pair("year", "income")
     text = F.when(F.col("income").isNotNull(), F.array_join(F.array_repeat(line, F.col("_n").cast("int")), "\n"))
-    return ordered_string_agg(counted, "company_id", ["year", "income"], text, "\n", "operating_income")
+    return ordered_string_agg(counted, "company_id", ["year", "income"], text, "\n", "operating_income",
+                              chunk=F.col("year").cast("bigint"))
 
 
 def assemble_flat(company_rendered: DataFrame, parts: list[DataFrame], keep_id: bool = False) -> DataFrame:
