@@ -139,3 +139,22 @@ def test_ev_flag_classifier(spark, scale):
     assert all(0.0 <= p <= 1.0 for p in got.values())
     ids = sorted(labels)
     assert _auc([got[i] for i in ids], [labels[i] for i in ids]) >= 0.85
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ev_flag_model_holds_out(spark, scale):
+    """Fit on half of the companies, chosen by a hash of the id, and score the other half."""
+    from pyspark.sql import functions as F
+
+    from normflat.plans.estimates import ev_features, fit_ev_model, score_ev
+    from normflat.sources.tables import read_table
+
+    folder = data_dir(scale)
+    t = {n: read_table(spark, folder, n) for n in ["company_store", "engine_link", "model_store", "engine_ref"]}
+    f = ev_features(t["company_store"], t["engine_link"], t["model_store"], t["engine_ref"])
+    half = F.pmod(F.xxhash64("company_id"), F.lit(2)) == 0
+    scored = score_ev(f.where(~half), fit_ev_model(f.where(half)))
+    labels = {r["company_id"]: r["ev"] for r in f.where(~half).select("company_id", "ev").collect()}
+    got = {r["company_id"]: r["p_ev"] for r in scored.collect()}
+    ids = sorted(labels)
+    assert _auc([got[i] for i in ids], [bool(labels[i]) for i in ids]) >= 0.85
