@@ -161,3 +161,65 @@ UNION ALL SELECT 'Model', CAST(COALESCE(MAX(id) + 1, 0) AS BIGINT) FROM model_st
 UNION ALL SELECT 'Founder', CAST(COALESCE(MAX(id) + 1, 0) AS BIGINT) FROM founder_store
 UNION ALL SELECT 'Headquarter', CAST(COALESCE(MAX(id) + 1, 0) AS BIGINT) FROM headquarter_store
 """
+
+
+# Reference SQL for the intake's child rows. Rows are numbered by
+# (src_file, src_row) after the stored maximum; exact copies are identical,
+# so which copy takes which number does not change the rows produced.
+_KEYED_INTAKE_SQL = """
+WITH r AS (
+  SELECT *, CAST((SELECT COALESCE(MAX(id) + 1, 0) FROM company_store)
+                 + row_number() OVER (ORDER BY src_file, src_row) - 1 AS BIGINT) AS company_id
+  FROM maker_sheet
+  WHERE NOT (brand IS NULL AND models IS NULL AND ceo IS NULL AND country IS NULL AND headquarters IS NULL
+         AND engine_types IS NULL AND founders IS NULL AND foundation IS NULL AND foundation_date IS NULL
+         AND ev IS NULL AND operating_income IS NULL))
+"""
+
+EXPLODE_MODELS_SQL = _KEYED_INTAKE_SQL + """
+SELECT r.company_id, CAST(t.i - 1 AS INTEGER) AS pos, string_split(r.models, ', ')[t.i] AS name
+FROM r, LATERAL (SELECT unnest(range(1, len(string_split(r.models, ', ')) + 1)) AS i) t
+WHERE r.models IS NOT NULL
+"""
+
+EXPLODE_ENGINE_LINKS_SQL = _KEYED_INTAKE_SQL + """
+SELECT r.company_id, CAST(t.i - 1 AS INTEGER) AS pos,
+       (SELECT MIN(e.id) FROM engine_ref e WHERE e.type = string_split(r.engine_types, ', ')[t.i]) AS engine_id
+FROM r, LATERAL (SELECT unnest(range(1, len(string_split(r.engine_types, ', ')) + 1)) AS i) t
+WHERE r.engine_types IS NOT NULL
+"""
+
+EXTRACT_HEADQUARTERS_SQL = _KEYED_INTAKE_SQL + """
+SELECT company_id,
+       CASE WHEN contains(headquarters, ', ')
+            THEN substr(headquarters, 1, length(headquarters) - length(string_split(headquarters, ', ')[-1]) - 2)
+       END AS city,
+       (SELECT MIN(c.id) FROM country_ref c WHERE c.nicename = string_split(headquarters, ', ')[-1]) AS country_id
+FROM r WHERE headquarters IS NOT NULL
+"""
+
+ASSIGN_CHILD_KEYS_SQL = _KEYED_INTAKE_SQL + """,
+n AS (
+  SELECT company_id, models, founders, headquarters,
+         CASE WHEN models IS NULL THEN 0 ELSE len(string_split(models, ', ')) END AS n_m,
+         CASE WHEN founders IS NULL THEN 0
+              ELSE len(string_split(replace(replace(founders, chr(10), ''), chr(9), ''), ',')) END AS n_f,
+         CASE WHEN headquarters IS NULL THEN 0 ELSE 1 END AS n_h
+  FROM r),
+o AS (
+  SELECT *,
+    (SELECT COALESCE(MAX(id) + 1, 0) FROM model_store)
+      + COALESCE(SUM(n_m) OVER (ORDER BY company_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS b_m,
+    (SELECT COALESCE(MAX(id) + 1, 0) FROM founder_store)
+      + COALESCE(SUM(n_f) OVER (ORDER BY company_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS b_f,
+    (SELECT COALESCE(MAX(id) + 1, 0) FROM headquarter_store)
+      + COALESCE(SUM(n_h) OVER (ORDER BY company_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS b_h
+  FROM n)
+SELECT 'Model' AS child, company_id, CAST(t.i - 1 AS INTEGER) AS pos, CAST(b_m + t.i - 1 AS BIGINT) AS id
+FROM o, LATERAL (SELECT unnest(range(1, n_m + 1)) AS i) t
+UNION ALL
+SELECT 'Founder', company_id, CAST(t.i - 1 AS INTEGER), CAST(b_f + t.i - 1 AS BIGINT)
+FROM o, LATERAL (SELECT unnest(range(1, n_f + 1)) AS i) t
+UNION ALL
+SELECT 'Headquarter', company_id, 0, CAST(b_h AS BIGINT) FROM o WHERE n_h = 1
+"""
