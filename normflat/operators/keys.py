@@ -77,7 +77,8 @@ def exclusive_running_sums(df: DataFrame, order_cols: list[str], sums: dict[str,
     keeps every task to one range however large the table grows.
     """
     spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    n = ranges or (int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism)
     r = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
     range_totals = r.groupBy("_range").agg(*[F.sum(c).alias(f"_rt_{k}") for k, c in sums.items()])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
