@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from normflat.operators.keys import expand_copies, running_offsets
 from normflat.plans.sheet import annotate, non_blank
+from normflat.plans.sql_parts import DATE_TEXT_SQL, INT_FIELD_RE, STRIP_CHARS_SQL
 from normflat.session import materialize
 from normflat.sources.tables import MAKER_SHEET
 
@@ -224,9 +225,6 @@ UNION ALL
 SELECT 'Headquarter', company_id, 0, CAST(b_h AS BIGINT) FROM o WHERE n_h = 1
 """
 
-# An integer field with optional sign and surrounding ASCII white space, for DuckDB's regex engine.
-_INT_FIELD_RE = r"^[ \t\n\r\x0b\x0c\x1c-\x1f]*([+-]?[0-9]+)[ \t\n\r\x0b\x0c\x1c-\x1f]*$"
-
 EXPLODE_INCOME_SQL = _KEYED_INTAKE_SQL + f""",
 l AS (
   SELECT r.company_id, t.i - 1 AS line, string_split(string_split(r.operating_income, chr(10))[t.i], ': ') AS f
@@ -234,22 +232,24 @@ l AS (
   WHERE r.operating_income IS NOT NULL),
 p AS (
   SELECT company_id, line,
-         TRY_CAST(NULLIF(regexp_extract(f[1], '{_INT_FIELD_RE}', 1), '') AS INTEGER) AS y,
-         TRY_CAST(NULLIF(regexp_extract(f[2], '{_INT_FIELD_RE}', 1), '') AS BIGINT) AS v
+         TRY_CAST(NULLIF(regexp_extract(f[1], '{INT_FIELD_RE}', 1), '') AS INTEGER) AS y,
+         TRY_CAST(NULLIF(regexp_extract(f[2], '{INT_FIELD_RE}', 1), '') AS BIGINT) AS v
   FROM l)
 SELECT company_id, CAST(line AS INTEGER) AS line,
        CASE WHEN v IS NOT NULL THEN y END AS year, CASE WHEN y IS NOT NULL THEN v END AS income
 FROM p
 """
 
-# The characters Python's str.strip() removes: Unicode white space and U+001C to U+001F.
-_STRIP_CHARS_SQL = " || ".join(f"chr({c})" for c in [
-    9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288])
-
 EXPLODE_FOUNDERS_SQL = _KEYED_INTAKE_SQL + f"""
 SELECT r.company_id, CAST(t.i - 1 AS INTEGER) AS pos,
-       trim(string_split(replace(replace(r.founders, chr(10), ''), chr(9), ''), ',')[t.i], {_STRIP_CHARS_SQL}) AS full_name
+       trim(string_split(replace(replace(r.founders, chr(10), ''), chr(9), ''), ',')[t.i], {STRIP_CHARS_SQL}) AS full_name
 FROM r, LATERAL (SELECT unnest(range(1, len(string_split(replace(replace(r.founders, chr(10), ''), chr(9), ''), ','))
                                    + 1)) AS i) t
 WHERE r.founders IS NOT NULL
 """
+
+ENCODE_COMPANY_COUNTRY_SQL = _KEYED_INTAKE_SQL + f"""
+SELECT r.company_id AS id, r.brand, trim(r.ceo, {STRIP_CHARS_SQL}) AS ceo, c.id AS country_id,
+       COALESCE(r.foundation_date, {DATE_TEXT_SQL}) AS foundation, COALESCE(r.ev = 'Y', FALSE) AS ev
+FROM r LEFT JOIN country_ref c ON c.nicename = r.country
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from normflat.functions import columns as C
 from normflat.operators.lookups import BROADCAST_ROW_LIMIT, bounded_broadcast
+from normflat.plans.sql_parts import DATE_TEXT_SQL, INT_FIELD_RE, STRIP_CHARS_SQL
 from normflat.sources.tables import SHEET_CELLS
 
 # Length limits in code points for parsed values, by sheet column.
@@ -211,3 +212,59 @@ def workbook_status(sheet: DataFrame, country: DataFrame, engine: DataFrame) ->
             (F.coalesce("violations", F.lit(0)) == 0).alias("loaded"),
         )
     )
+
+
+def _violations_sql() -> str:
+    def rule(column: str, name: str, where: str, source: str = "r") -> str:
+        return f"SELECT src_file, src_row, '{column}' AS column_name, '{name}' AS rule FROM {source} WHERE {where}"
+
+    not_null = [rule(c, "not_null", f"{c} IS NULL") for c in
+                ["brand", "models", "ceo", "country", "headquarters", "engine_types", "founders", "operating_income"]]
+    tail = "string_split(r.headquarters, ', ')[-1]"
+    city = (f"CASE WHEN contains(r.headquarters, ', ') THEN substr(r.headquarters, 1, "
+            f"length(r.headquarters) - length({tail}) - 2) END")
+    cleaned = "string_split(replace(replace(founders, chr(10), ''), chr(9), ''), ',')"
+    parts = not_null + [
+        rule("foundation", "not_null", "foundation IS NULL AND foundation_date IS NULL"),
+        rule("foundation", "bad_date", f"foundation_date IS NULL AND foundation IS NOT NULL AND {DATE_TEXT_SQL} IS NULL"),
+        rule("country", "unknown_country",
+             "country IS NOT NULL AND NOT EXISTS (SELECT 1 FROM country_ref c WHERE c.nicename = r.country)"),
+        rule("country", "ambiguous_country", "(SELECT COUNT(*) FROM country_ref c WHERE c.nicename = r.country) >= 2"),
+        rule("headquarters", "no_city", "headquarters IS NOT NULL AND NOT contains(headquarters, ', ')"),
+        rule("headquarters", "unknown_hq_country",
+             f"headquarters IS NOT NULL AND NOT EXISTS (SELECT 1 FROM country_ref c WHERE c.nicename = {tail})"),
+        rule("engine_types", "unknown_engine", "item NOT IN (SELECT type FROM engine_ref WHERE type IS NOT NULL)",
+             "(SELECT src_file, src_row, unnest(string_split(engine_types, ', ')) AS item FROM r "
+             "WHERE engine_types IS NOT NULL) e"),
+        rule("engine_types", "repeated_engine", "engine_types IS NOT NULL AND "
+             "len(string_split(engine_types, ', ')) > len(list_distinct(string_split(engine_types, ', ')))"),
+        rule("operating_income", "bad_income", "y IS NULL OR v IS NULL", "p"),
+        "SELECT src_file, src_row, 'operating_income', 'repeated_year' FROM p GROUP BY rid, src_file, src_row "
+        "HAVING COUNT(CASE WHEN v IS NOT NULL THEN y END) > COUNT(DISTINCT CASE WHEN v IS NOT NULL THEN y END)",
+        rule("brand", "too_long", "length(brand) > 80"),
+        rule("ceo", "too_long", f"length(trim(ceo, {STRIP_CHARS_SQL})) > 100"),
+        rule("models", "too_long", "length(item) > 80",
+             "(SELECT src_file, src_row, unnest(string_split(models, ', ')) AS item FROM r WHERE models IS NOT NULL) m"),
+        rule("headquarters", "too_long", f"length({city}) > 100"),
+        rule("founders", "too_long", f"length(trim(item, {STRIP_CHARS_SQL})) > 120",
+             f"(SELECT src_file, src_row, unnest({cleaned}) AS item FROM r WHERE founders IS NOT NULL) f"),
+    ]
+    blank = " AND ".join(f"{c} IS NULL" for c in SHEET_CELLS + ["foundation_date"])
+    return f"""
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM maker_sheet WHERE NOT ({blank})),
+l AS (
+  SELECT r.rid, r.src_file, r.src_row, string_split(string_split(r.operating_income, chr(10))[t.i], ': ') AS f
+  FROM r, LATERAL (SELECT unnest(range(1, len(string_split(r.operating_income, chr(10))) + 1)) AS i) t
+  WHERE r.operating_income IS NOT NULL),
+p AS (
+  SELECT rid, src_file, src_row,
+         TRY_CAST(NULLIF(regexp_extract(f[1], '{INT_FIELD_RE}', 1), '') AS INTEGER) AS y,
+         TRY_CAST(NULLIF(regexp_extract(f[2], '{INT_FIELD_RE}', 1), '') AS BIGINT) AS v
+  FROM l),
+v AS ({" UNION ALL ".join(parts)})
+SELECT DISTINCT src_file, src_row, column_name, rule FROM v
+"""
+
+
+# Reference SQL for the batch rules: one SELECT per rule, as DuckDB states them.
+VALIDATE_BATCH_SQL = _violations_sql()
