@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normflat.operators.keys import expand_copies, running_offsets
-from normflat.plans.sheet import annotate, non_blank
+from normflat.plans.sheet import _BLANK_SQL, VALIDATE_BATCH_SQL, annotate, non_blank
 from normflat.plans.sql_parts import DATE_TEXT_SQL, INT_FIELD_RE, STRIP_CHARS_SQL
 from normflat.session import materialize
 from normflat.sources.tables import MAKER_SHEET
@@ -253,3 +253,30 @@ SELECT r.company_id AS id, r.brand, trim(r.ceo, {STRIP_CHARS_SQL}) AS ceo, c.id
        COALESCE(r.foundation_date, {DATE_TEXT_SQL}) AS foundation, COALESCE(r.ev = 'Y', FALSE) AS ev
 FROM r LEFT JOIN country_ref c ON c.nicename = r.country
 """
+
+# Reference SQL for the round trip: every non-blank row of a workbook without violations, in canonical form.
+ROUND_TRIP_SQL = f"""
+WITH bad AS (SELECT DISTINCT src_file FROM ({VALIDATE_BATCH_SQL})),
+r AS (
+  SELECT row_number() OVER () AS rid, * FROM maker_sheet
+  WHERE NOT ({_BLANK_SQL}) AND src_file NOT IN (SELECT src_file FROM bad)),
+e AS (
+  SELECT r.rid, string_agg(g.type, ', ' ORDER BY g.id) AS engine_types
+  FROM r, LATERAL (SELECT unnest(string_split(r.engine_types, ', ')) AS item) t
+  JOIN (SELECT type, MIN(id) AS id FROM engine_ref GROUP BY type) g ON g.type = t.item
+  GROUP BY r.rid),
+i AS (
+  SELECT rid, string_agg(CAST(y AS VARCHAR) || ': ' || CAST(v AS VARCHAR), chr(10) ORDER BY y, v) AS income
+  FROM (
+    SELECT r.rid,
+           TRY_CAST(NULLIF(regexp_extract(string_split(t.line, ': ')[1], '{INT_FIELD_RE}', 1), '') AS INTEGER) AS y,
+           TRY_CAST(NULLIF(regexp_extract(string_split(t.line, ': ')[2], '{INT_FIELD_RE}', 1), '') AS BIGINT) AS v
+    FROM r, LATERAL (SELECT unnest(string_split(r.operating_income, chr(10))) AS line) t)
+  GROUP BY rid)
+SELECT r.brand, r.models, trim(r.ceo, {STRIP_CHARS_SQL}) AS ceo, r.country, r.headquarters, e.engine_types,
+       array_to_string(list_transform(string_split(replace(replace(r.founders, chr(10), ''), chr(9), ''), ','),
+                                      lambda x: trim(x, {STRIP_CHARS_SQL})), ',' || chr(10)) AS founders,
+       strftime(COALESCE(r.foundation_date, {DATE_TEXT_SQL}), '%d.%m.%Y') AS foundation,
+       CASE WHEN r.ev = 'Y' THEN 'Y' ELSE 'N' END AS ev, i.income AS operating_income
+FROM r LEFT JOIN e ON e.rid = r.rid LEFT JOIN i ON i.rid = r.rid
+"""

@@ -268,3 +268,15 @@ SELECT DISTINCT src_file, src_row, column_name, rule FROM v
 
 # Reference SQL for the batch rules: one SELECT per rule, as DuckDB states them.
 VALIDATE_BATCH_SQL = _violations_sql()
+
+_BLANK_SQL = " AND ".join(f"{c} IS NULL" for c in SHEET_CELLS + ["foundation_date"])
+
+# Reference SQL for the per-workbook verdict, over the batch rules above.
+WORKBOOK_LOAD_STATUS_SQL = f"""
+WITH v AS ({VALIDATE_BATCH_SQL}),
+f AS (SELECT src_file, COUNT(*) FILTER (WHERE NOT ({_BLANK_SQL})) AS rows FROM maker_sheet GROUP BY src_file)
+SELECT f.src_file, f.rows, COUNT(DISTINCT v.src_row) AS bad_rows, COUNT(v.src_row) AS violations,
+       COUNT(v.src_row) = 0 AS loaded
+FROM f LEFT JOIN v ON v.src_file = f.src_file
+GROUP BY f.src_file, f.rows
+"""
