@@ -271,7 +271,7 @@ VALIDATE_BATCH_SQL = _violations_sql()
 
 _BLANK_SQL = " AND ".join(f"{c} IS NULL" for c in SHEET_CELLS + ["foundation_date"])
 
-# Reference SQL for the per-workbook verdict, over the batch rules above.
+# DuckDB statement of the per-workbook decision, over the batch rules above.
 WORKBOOK_LOAD_STATUS_SQL = f"""
 WITH v AS ({VALIDATE_BATCH_SQL}),
 f AS (SELECT src_file, COUNT(*) FILTER (WHERE NOT ({_BLANK_SQL})) AS rows FROM maker_sheet GROUP BY src_file)

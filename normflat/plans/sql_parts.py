@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect) of the intake rules."""
+"""SQL fragments shared by the DuckDB statements that restate the intake rules."""
 
 # An integer field with optional sign and surrounding ASCII white space, for DuckDB's regex engine.
 INT_FIELD_RE = r"^[ \t\n\r\x0b\x0c\x1c-\x1f]*([+-]?[0-9]+)[ \t\n\r\x0b\x0c\x1c-\x1f]*$"
