@@ -8,16 +8,39 @@ row bound, otherwise Spark plans an ordinary shuffle join.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
 
+# (rows, cap) of dimension frames already counted, rows being counted up to
+# cap, so one plan that looks a dimension up several times counts it once.
+_COUNTED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def _capped_rows(df: DataFrame, max_rows: int) -> int:
+    """Rows of ``df``, counted up to ``max_rows + 1``; a count is reused while it answers the question."""
+    known = _COUNTED.get(df)
+    if known is not None:
+        rows, cap = known
+        if rows < cap or cap >= max_rows + 1:
+            return min(rows, max_rows + 1)
+    rows = df.limit(max_rows + 1).count()
+    _COUNTED[df] = (rows, max_rows + 1)
+    return rows
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the dimension is proven to have at most ``max_rows`` rows."""
-    n = dim.limit(max_rows + 1).count()
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, source: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast only when the dimension is proven to have at most ``max_rows`` rows.
+
+    ``source`` is a frame ``dim`` was derived from without adding rows (a
+    projection or an aggregate of it); its count bounds ``dim``'s and is
+    remembered for the next lookup on the same source.
+    """
+    n = _capped_rows(source if source is not None else dim, max_rows)
     return F.broadcast(dim) if n <= max_rows else dim
 
 
@@ -32,7 +55,7 @@ def label_to_id(dim: DataFrame, id_col: str, label_col: str, max_rows: int = BRO
         .groupBy(F.col(label_col).alias("label"))
         .agg(F.min(id_col).alias("id"), F.count(F.lit(1)).alias("holders"))
     )
-    return bounded_broadcast(agg, max_rows)
+    return bounded_broadcast(agg, max_rows, source=dim)
 
 
 def strict_lookup(df: DataFrame, label: str, dim: DataFrame, id_col: str, label_col: str,
@@ -50,7 +73,8 @@ def encode_lookup(df: DataFrame, label: str, dim: DataFrame, id_col: str, label_
     A miss keeps the row with a null id; a label held by two ids gives two rows,
     as a plain left join does.
     """
-    d = bounded_broadcast(dim.select(F.col(id_col).alias(out), F.col(label_col).alias("_enc_label")), max_rows)
+    d = bounded_broadcast(dim.select(F.col(id_col).alias(out), F.col(label_col).alias("_enc_label")), max_rows,
+                          source=dim)
     return df.join(d, df[label] == d["_enc_label"], "left").drop("_enc_label", label)
 
 
@@ -62,5 +86,5 @@ def decode_lookup(df: DataFrame, key: str, dim: DataFrame, id_col: str, label_co
     id cannot multiply data rows.
     """
     d = dim.groupBy(F.col(id_col).alias("_dec_id")).agg(F.min(label_col).alias(out))
-    d = bounded_broadcast(d, max_rows)
+    d = bounded_broadcast(d, max_rows, source=dim)
     return df.join(d, df[key] == d["_dec_id"], "left").drop("_dec_id")

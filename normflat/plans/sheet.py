@@ -99,7 +99,7 @@ def country_label_stats(country: DataFrame) -> DataFrame:
         .groupBy(F.col("nicename").alias("label"))
         .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("holders"))
     )
-    return bounded_broadcast(agg)
+    return bounded_broadcast(agg, source=country)
 
 
 def _rule(column: str, rule: str, cond: Column) -> Column:
