@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from normflat.llm.batches import ranges, read_documents, ship_package, text_chunks
-from normflat.llm.words import Splitter, WordTable, cached_table, joined, special_tokens
+from normflat.llm.words import Splitter, WordTable, cached_table, cut, special_tokens
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -129,9 +129,12 @@ class PairEncoder:
                 at -= len(self.bytes[token])
         return out
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of several pieces, special tokens included, and how many each has."""
-        return joined([[self.special[w]] if w in self.special else self.encode(w.encode()) for w in words])
+        special = {t.encode(): [i] for t, i in self.special.items()}
+        found = [special.get(w) or self.encode(w) for w in cut(data, sizes)]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((x for ids in found for x in ids), np.int32, int(counts.sum())), counts
 
 
 class Decoder:

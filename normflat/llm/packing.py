@@ -24,8 +24,8 @@ from normflat.llm.bpe import read_vocabulary
 from normflat.llm.words import cached_table, library_table
 from normflat.session import materialize
 
-#: Most items that one task packs at once; more are packed in several groups.
-GROUP_ITEMS = 200_000
+#: Most items and tokens that one task packs at once; more are packed in several groups.
+GROUP_ITEMS, GROUP_TOKENS = 200_000, 4_000_000
 
 
 def cut_lengths(length: int, capacity: int) -> list[int]:
@@ -114,7 +114,7 @@ def _pack_round(items: DataFrame, capacity: int, slack: int, level: int) -> Data
         members = members.chunk(0) if isinstance(members, pa.ChunkedArray) else members
         filled = np.bincount(bins, weights=sizes).astype(np.int64)
         last = np.searchsorted(bins[order], np.arange(len(filled)), side="right")
-        for a in range(0, len(filled), 2000):  # a few sequences at a time, as members may carry ids
+        for a in range(0, len(filled), 500):  # a few sequences at a time, as members may carry ids
             z = min(a + 2000, len(filled))
             low = int(last[a - 1]) if a else 0
             part = members.take(pa.array(order[low:last[z - 1]]))
@@ -126,13 +126,16 @@ def _pack_round(items: DataFrame, capacity: int, slack: int, level: int) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = (level << 56) | (TaskContext.get().partitionId() << 32)
-        held, rows = [], 0
-        for batch in batches:
-            held.append(batch)
-            rows += batch.num_rows
-            if rows >= GROUP_ITEMS:
-                yield from pack(pa.Table.from_batches(held), label)
-                label, held, rows = label + rows, [], 0
+        held, rows, tokens = [], 0, 0
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                held.append(batch)
+                rows += batch.num_rows
+                tokens += int(batch.column(0).to_numpy().sum())
+                if rows >= GROUP_ITEMS or tokens >= GROUP_TOKENS:
+                    yield from pack(pa.Table.from_batches(held), label)
+                    label, held, rows, tokens = label + rows, [], 0, 0
         if rows:
             yield from pack(pa.Table.from_batches(held), label)
 
@@ -150,18 +153,18 @@ def pack(pieces: DataFrame, capacity: int = 2048, slack: int = 4, fan_in: int =
     next round. No pieces give no sequences.
     """
     items = pieces.select(F.col("length").alias("filled"), F.array(F.struct(*pieces.columns)).alias("members"))
-    closed, level, before = [], 0, None
+    closed, level, tasks, before = [], 0, None, None
     while True:
         done = materialize(_pack_round(items, capacity, slack, level), "packing")
         open_ = done.where(~F.col("closed"))
         left, parts = open_.agg(F.count(F.lit(1)), F.count_distinct(F.shiftright("sequence_id", 32))).first()
         stuck = before is not None and left > GROUP_ITEMS and left > 0.99 * before
-        if parts <= 1 or stuck:
+        if parts <= 1 or tasks == 1 or stuck:
             closed.append(done)
             break
         closed.append(done.where("closed"))
         tasks = max(-(-parts // fan_in), -(-left // GROUP_ITEMS))
-        items, before, level = open_.repartition(tasks, "sequence_id"), left, level + 1
+        items, before, level = open_.repartition(tasks), left, level + 1
     out = closed[0]
     for more in closed[1:]:
         out = out.unionByName(more)

@@ -4,8 +4,8 @@ A byte-level tokenizer first cuts a text into pieces (a word with its leading
 blank, a number, a run of signs or of white space) and merges bytes within each
 piece only. Pieces repeat, so :class:`WordTable` keeps the ids of those it has
 seen and looks up all pieces of a group of texts with array operations. Only
-new pieces reach the encoder, which is any function from a list of strings to
-their ids, one after another, and the number of ids of each.
+new pieces reach the encoder. It gets their bytes end to end and the size of each,
+and returns their ids end to end and how many each has.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import numpy as np
 
 from normflat.llm.batches import ranges
 
-Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+Encode = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
 
@@ -200,16 +200,16 @@ class WordTable:
         most = (1 << self.bits) * 6 // 10
         return max(self.short.used, self.middle.used) > most or self.ends[self.n] > 16 * most
 
-    def _new_codes(self, words: list[bytes]) -> np.ndarray:
-        flat, sizes = self.encode([w.decode("utf-8", "replace") for w in words])
+    def _new_codes(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        flat, sizes = self.encode(data, lengths)
         first, at = self.n, int(self.ends[self.n])
         while at + len(flat) > len(self.ids):
             self.ids = np.append(self.ids, np.zeros_like(self.ids))
-        while first + len(words) + 1 > len(self.ends):
+        while first + len(lengths) + 1 > len(self.ends):
             self.ends = np.append(self.ends, np.zeros_like(self.ends))
         self.ids[at:at + len(flat)] = flat
-        self.ends[first + 1:first + len(words) + 1] = at + np.cumsum(sizes)
-        self.n += len(words)
+        self.ends[first + 1:first + len(lengths) + 1] = at + np.cumsum(sizes)
+        self.n += len(lengths)
         return np.arange(first, self.n, dtype=np.int32)
 
     def _codes(self, b: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -225,7 +225,7 @@ class WordTable:
                 _, one = np.unique(homes[new], return_index=True)
                 one = new[one]
                 s, z = starts[rows[one]], lengths[rows[one]]
-                table.add(keys[one], homes[one], self._new_codes([padded[a:a + k].tobytes() for a, k in zip(s.tolist(), z.tolist())]))
+                table.add(keys[one], homes[one], self._new_codes(b[ranges(s, z)], z))
                 codes[new] = table.find(keys[new], homes[new])
             out[rows] = codes
 
@@ -242,7 +242,8 @@ class WordTable:
             words = [padded[a:a + k].tobytes() for a, k in zip(starts[rows].tolist(), lengths[rows].tolist())]
             new = list({w for w in words if w not in self.long})
             if new:
-                self.long.update(zip(new, self._new_codes(new).tolist()))
+                joint = np.frombuffer(b"".join(new), np.uint8)
+                self.long.update(zip(new, self._new_codes(joint, np.array([len(w) for w in new])).tolist()))
             out[rows] = [self.long[w] for w in words]
         return out
 
@@ -258,10 +259,10 @@ class WordTable:
         return self.ids[ranges(first, sizes)], ends[np.searchsorted(starts, offsets)]
 
 
-def joined(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Lists of ids as one array and the length of each."""
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    return np.fromiter((x for ids in found for x in ids), np.int32, int(sizes.sum())), sizes
+def cut(data: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """The pieces of ``data`` of the given sizes."""
+    text, ends = data.tobytes(), np.cumsum(sizes).tolist()
+    return [text[a:z] for a, z in zip([0, *ends], ends)]
 
 
 def special_tokens(vocabulary: str) -> dict[str, int]:
@@ -280,15 +281,40 @@ def library_table(vocabulary: str) -> WordTable:
     t.no_truncation()
     t.no_padding()
 
-    special = special_tokens(vocabulary)
-
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if any(w in special for w in words):
-            return joined([e.ids for e in t.encode_batch_fast(words, add_special_tokens=False)])
-        whole = t.encode(words, is_pretokenized=True, add_special_tokens=False)  # one call, half the time
-        return np.array(whole.ids, np.int32), np.bincount(np.array(whole.word_ids, np.int64), minlength=len(words))
-
-    return WordTable(Splitter(list(special)), encode)
+    special = [x.encode() for x in special_tokens(vocabulary)]
+    token_bytes = np.zeros(t.get_vocab_size(), np.int64)  # in byte-level vocabularies, each character is a byte
+    for text, i in t.get_vocab().items():
+        token_bytes[i] = len(text)
+
+    def encode(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ends = np.cumsum(sizes)
+        begin = data[ends - sizes]
+        # Pieces that start with a blank and go on stay apart when joined, so one call takes them all.
+        apart = (begin == 0x20) & (sizes > 1)
+        apart[apart] &= data[(ends - sizes)[apart] + 1] > 0x20
+        apart[apart] &= data[(ends - sizes)[apart] + 1] < 0x80
+        counts, found = np.zeros(len(sizes), np.int64), np.zeros(0, np.int32)
+        if apart.any():
+            joint = data[ranges((ends - sizes)[apart], sizes[apart])].tobytes()
+            if any(x in joint for x in special):
+                apart[:] = False
+            else:
+                found = np.array(t.encode_batch_fast([joint.decode()], add_special_tokens=False)[0].ids, np.int32)
+                last = np.searchsorted(np.cumsum(token_bytes[found]), np.cumsum(sizes[apart])) + 1
+                counts[apart] = np.diff(last, prepend=0)
+        rest = np.flatnonzero(~apart)
+        if not len(rest):
+            return found, counts
+        words = [w.decode() for w in cut(data[ranges((ends - sizes)[rest], sizes[rest])], sizes[rest])]
+        others = [e.ids for e in t.encode_batch_fast(words, add_special_tokens=False)]
+        counts[rest] = [len(ids) for ids in others]
+        out = np.empty(counts.sum(), np.int32)
+        own = np.repeat(apart, counts)
+        out[own] = found
+        out[~own] = [x for ids in others for x in ids]
+        return out, counts
+
+    return WordTable(Splitter(list(special_tokens(vocabulary))), encode)
 
 
 _tables: dict[tuple, WordTable] = {}
