@@ -18,10 +18,10 @@ STRIP_PATTERN = r"(?U)^" + WHITESPACE_CLASS + r"+|" + WHITESPACE_CLASS + r"+\z"
 
 # Day-first text dates: a day of one or two digits (a one-digit day may carry
 # one leading space), a month of one or two digits and exactly four year digits.
-DAY_FIRST_DATE_PATTERN = r"^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])/(1[0-2]|0[1-9]|[1-9])/([0-9]{4})$"
+DAY_FIRST_DATE_PATTERN = r"^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])/(1[0-2]|0[1-9]|[1-9])/([0-9]{4})\z"
 
 # An integer field: optional sign, surrounded by optional ASCII white space.
-INTEGER_FIELD_PATTERN = r"^[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} ]*([+-]?[0-9]+)[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} ]*$"
+INTEGER_FIELD_PATTERN = r"^[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} ]*([+-]?[0-9]+)[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} ]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -116,9 +116,8 @@ def format_date(c: Column | str, pattern: str = "dd.MM.yyyy") -> Column:
 
 
 def format_flag(c: Column | str, yes: str = "Y", no: str = "N") -> Column:
-    """Print a boolean as Y or N (null stays null)."""
-    c = _col(c)
-    return F.when(c, F.lit(yes)).when(~c, F.lit(no))
+    """Print a boolean as Y if it is true, else N."""
+    return F.when(_col(c), F.lit(yes)).otherwise(F.lit(no))
 
 
 def concat_label(left: Column | str, right: Column | str, sep: str = ", ") -> Column:

@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from normflat.session import materialize
+
 DEFAULT_BUCKET_SIZE = 50_000
 
 
@@ -79,7 +81,9 @@ def exclusive_running_sums(df: DataFrame, order_cols: list[str], sums: dict[str,
     spark = df.sparkSession
     setting = spark.conf.get("spark.sql.shuffle.partitions")
     n = ranges or (int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism)
-    r = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
+    # Range bounds are sampled anew by each run of a plan, so both uses below read one written result.
+    r = df.select(*dict.fromkeys([*order_cols, *sums.values()])).repartitionByRange(n, *order_cols)
+    r = materialize(r.withColumn("_range", F.spark_partition_id()), "ranges")
     range_totals = r.groupBy("_range").agg(*[F.sum(c).alias(f"_rt_{k}") for k, c in sums.items()])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     range_offsets = range_totals.select(

@@ -41,11 +41,23 @@ class LoadRejected(ValueError):
     """Raised when the tables of a batch break a constraint; nothing was written."""
 
 
-def batch_fingerprint(sheet: DataFrame) -> str:
-    """A content id of a batch: an order-free hash over its rows' file, row and save time."""
-    h = F.xxhash64("src_file", "src_row", "src_modified")
-    r = sheet.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s")).first()
-    return f"b{r['n']}x{abs(int(r['s'] or 0)) % (1 << 64):016x}"
+def batch_fingerprint(sheet: DataFrame, *dimensions: DataFrame) -> str:
+    """A content id of a batch: an order-free hash over all cells of its rows.
+
+    The dimensions decide which workbooks are accepted, so they count too: a
+    corrected cell or a new country makes a new batch, a plain rerun does not.
+    """
+    parts = []
+    for df in (sheet, *dimensions):
+        h = F.xxhash64(*df.columns).cast("decimal(38,0)")
+        r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("s")).first()
+        parts.append(f"{r['n']}x{int(r['s'] or 0) % (1 << 64):016x}")
+    return "b" + "-".join(parts)
+
+
+def store_batch_id(store: Store, sheet: DataFrame) -> str:
+    """The id under which ``sheet`` loads into ``store`` with its present dimensions."""
+    return batch_fingerprint(sheet, store.read("Country"), store.read("Engine"))
 
 
 def prepare_store(store: Store, country_seed: DataFrame, engine_seed: DataFrame) -> DataFrame:
@@ -137,7 +149,7 @@ def normalize_batch(store: Store, sheet: DataFrame, country_seed: DataFrame, eng
     store.ensure_tables()
     store.seed_if_empty("Country", country_seed)
     store.seed_if_empty("Engine", engine_seed)
-    batch_id = batch_id or batch_fingerprint(sheet)
+    batch_id = batch_id or store_batch_id(store, sheet)
     keyed = plan_batch(store, sheet, batch_id)
     tables = N.normalized_tables(keyed)
     written = {}
@@ -172,10 +184,14 @@ def denormalize_to_flat(store: Store, batch_id: str) -> DataFrame:
 
 def daily_refresh(store: Store, sheet: DataFrame, day: str, country_seed: DataFrame,
                   engine_seed: DataFrame) -> DataFrame:
-    """Load the workbooks dropped on ``day``, then append the flat report of the whole store."""
+    """Load the workbooks dropped on ``day``, then append the flat report of the whole store.
+
+    Returns the rows this run appended. A repeated run with the same workbooks
+    finishes what is missing and appends nothing twice.
+    """
     batch = sheet.where(F.col("src_file").contains(f"intake/{day}/"))
-    normalize_batch(store, batch, country_seed, engine_seed, batch_id=f"day-{day}")
-    return denormalize_to_flat(store, batch_id=f"flat-day-{day}")
+    normalize_batch(store, batch, country_seed, engine_seed)
+    return denormalize_to_flat(store, batch_id=f"flat-day-{day}-{store.last_seq(exclude=FLAT_TABLE)}")
 
 
 def _part_of(col: str) -> F.Column:

@@ -9,7 +9,7 @@ skew-safe rank of ``operators.rank`` instead of a window over a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from normflat.operators.lookups import decode_lookup
@@ -100,7 +100,8 @@ FROM s a LEFT JOIN s b ON b.company_id = a.company_id AND b.year = a.year - 1
 def top_companies_by_income(income: DataFrame, k: int = 10) -> DataFrame:
     """Companies whose yearly income ranks in the top ``k`` of the year, ties included."""
     per = income_per_company_year(income)
-    ranked = rank_desc(per, ["year"], "income", "rank")
+    # With a bound on the rank, each task keeps only its own top rows before the shuffle.
+    ranked = per.withColumn("rank", F.rank().over(Window.partitionBy("year").orderBy(F.desc("income"))))
     return ranked.where(F.col("rank") <= k).select("year", "company_id", "income", "rank")
 
 

@@ -4,7 +4,7 @@ A raw row holds ten text cells bound by position plus its workbook path and
 sheet row number. ``parse_wide_rows`` turns cells into typed values and
 lists; ``annotate`` adds, to each parsed row, the array of rules it breaks,
 so that a load can reject whole workbooks before writing anything. All of
-it is one projection per row plus two broadcast dimension joins: no shuffle.
+it is one projection per row plus joins with the two dimensions.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normflat.functions import columns as C
-from normflat.operators.lookups import BROADCAST_ROW_LIMIT, bounded_broadcast
+from normflat.operators.lookups import bounded_broadcast, strict_lookup
 from normflat.plans.sql_parts import DATE_TEXT_SQL, INT_FIELD_RE, STRIP_CHARS_SQL
 from normflat.sources.tables import SHEET_CELLS
 
@@ -70,26 +70,20 @@ def parse_wide_rows(sheet: DataFrame) -> DataFrame:
     return non_blank(sheet).select(*parsed_columns())
 
 
-def engine_label_map(engine: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Column:
-    """A literal ``map<label, lowest id>`` of the engine dimension.
+def engine_lists(sheet: DataFrame, engine: DataFrame) -> DataFrame:
+    """Each distinct engine cell with the ids of its items, resolved by a join.
 
-    The dimension is fixed and tiny; it is read once on the driver behind a
-    row bound so that list items can be resolved inside one projection,
-    without exploding and regrouping the rows.
+    Returns ``engine_cell``, ``engine_ids`` (lowest id per item in list order,
+    null for unknown ones) and ``has_unknown_engine``. Only distinct cells are
+    taken apart, so the rows themselves are never exploded and regrouped.
     """
-    rows = (
-        engine.where(F.col("type").isNotNull())
-        .groupBy("type").agg(F.min("id").alias("id"))
-        .limit(max_rows + 1).collect()
-    )
-    if len(rows) > max_rows:
-        raise ValueError(f"engine dimension exceeds {max_rows} labels")
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    pairs = []
-    for r in sorted(rows, key=lambda r: r["type"]):
-        pairs += [F.lit(r["type"]), F.lit(r["id"]).cast("int")]
-    return F.create_map(*pairs)
+    cells = sheet.where(F.col("engine_types").isNotNull()).select(F.col("engine_types").alias("engine_cell")).distinct()
+    items = cells.select("engine_cell", F.posexplode(C.split_list("engine_cell")).alias("pos", "label"))
+    found = strict_lookup(items, "label", engine, "id", "type", "engine_id")
+    listed = F.array_sort(F.collect_list(F.struct("pos", F.col("engine_id").cast("int").alias("engine_id"))))
+    return found.groupBy("engine_cell").agg(
+        F.transform(listed, lambda x: x["engine_id"]).alias("engine_ids"),
+        F.bool_or(F.col("engine_id").isNull()).alias("has_unknown_engine"))
 
 
 def country_label_stats(country: DataFrame) -> DataFrame:
@@ -120,7 +114,6 @@ def annotate(sheet: DataFrame, country: DataFrame, engine: DataFrame, keep: list
     Columns named in ``keep`` are passed through.
     """
     keep = list(keep or [])
-    emap = engine_label_map(engine)
     stats = country_label_stats(country)
     cs = stats.select(F.col("label").alias("_c_label"), F.col("id").alias("_c_id"), F.col("holders").alias("_c_holders"))
     hs = stats.select(F.col("label").alias("_h_label"), F.col("id").alias("hq_country_id"))
@@ -138,6 +131,8 @@ def annotate(sheet: DataFrame, country: DataFrame, engine: DataFrame, keep: list
         *keep,
     )
     j = raw.join(cs, raw["country"] == cs["_c_label"], "left").join(hs, raw["hq_country"] == hs["_h_label"], "left")
+    lists = engine_lists(non_blank(sheet), engine)
+    j = j.join(lists, j["_raw_engines"] == lists["engine_cell"], "left")
 
     engines = F.col("engine_types")
     years = F.filter(F.transform(F.col("operating_income"), lambda x: x["year"]), lambda y: y.isNotNull())
@@ -157,7 +152,7 @@ def annotate(sheet: DataFrame, country: DataFrame, engine: DataFrame, keep: list
         _rule("country", "ambiguous_country", F.col("_c_holders") >= 2),
         _rule("headquarters", "no_city", F.col("_raw_hq").isNotNull() & F.col("hq_city").isNull()),
         _rule("headquarters", "unknown_hq_country", F.col("_raw_hq").isNotNull() & F.col("hq_country_id").isNull()),
-        _rule("engine_types", "unknown_engine", _exists(engines, lambda x: ~F.map_contains_key(emap, x))),
+        _rule("engine_types", "unknown_engine", F.coalesce("has_unknown_engine", F.lit(False))),
         _rule("engine_types", "repeated_engine", F.size(engines) > F.size(F.array_distinct(engines))),
         _rule("operating_income", "bad_income", _exists(F.col("operating_income"), lambda x: x["year"].isNull())),
         _rule("operating_income", "repeated_year", F.size(years) > F.size(F.array_distinct(years))),
@@ -171,7 +166,7 @@ def annotate(sheet: DataFrame, country: DataFrame, engine: DataFrame, keep: list
         *PARSED_COLUMNS,
         F.when(F.col("_c_holders") == 1, F.col("_c_id")).alias("country_id"),
         "hq_country_id",
-        F.transform(engines, lambda x: F.try_element_at(emap, x)).alias("engine_ids"),
+        "engine_ids",
         F.filter(F.array(*rules), lambda r: r.isNotNull()).alias("violations"),
         *keep,
     )

@@ -20,6 +20,7 @@ restarted on the same location resumes where it stopped:
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +49,14 @@ def start_sheet_intake(sheet_stream: DataFrame, store: Store, country_seed: Data
     """Load every micro-batch of sheet rows into ``store``, each workbook all or nothing.
 
     A workbook must arrive whole within one micro-batch (one workbook per
-    landed file, or files holding whole workbooks).
+    landed file, or files holding whole workbooks). A stream is known by its
+    checkpoint folder: restarted from there it loads nothing twice, and streams
+    with other folders load into the same store beside it.
     """
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
     def load(batch: DataFrame, epoch: int) -> None:
-        L.normalize_batch(store, batch, country_seed, engine_seed, batch_id=f"{STREAM_BATCH_PREFIX}{epoch}")
+        L.normalize_batch(store, batch, country_seed, engine_seed, batch_id=f"{STREAM_BATCH_PREFIX}{stream}-{epoch}")
 
     w = sheet_stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
