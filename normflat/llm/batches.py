@@ -10,7 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Texts are processed in groups of about this many bytes, whatever the size of an Arrow batch.
 CHUNK_BYTES = 2 << 20
@@ -44,6 +45,18 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def id_range(docs: DataFrame, parts: int) -> Column:
+    """The number, from 0 to ``parts`` - 1, of the equal range of ``doc_id`` that a row falls in.
+
+    Ranges ascend with the ids. Unlike range partitioning, this reads no text to
+    find their bounds. Rows without an id fall in the first.
+    """
+    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    low, span = low or 0, (high or 0) - (low or 0) + 1
+    place = F.floor((F.col("doc_id").cast("double") - F.lit(low)) / F.lit(span) * F.lit(parts))
+    return F.when(F.col("doc_id").isNull(), 0).otherwise(F.least(place.cast("int"), F.lit(parts - 1)))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and its row offsets; null counts as empty."""
     if column.null_count:

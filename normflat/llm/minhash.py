@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from normflat.llm.batches import CHUNK_BYTES, read_documents, ship_package
+from normflat.llm.batches import CHUNK_BYTES, id_range, read_documents, ship_package
 
 BINS, BITS, WIDTH = 256, 4, 5
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -116,10 +116,7 @@ def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
     each task sees every neighbour, and a text is moved once.
     """
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    low, span = low or 0, (high or 0) - (low or 0) + 1
-    place = F.floor((F.col("doc_id").cast("double") - F.lit(low)) / F.lit(span) * F.lit(parts))
-    part = F.when(F.col("doc_id").isNull(), 0).otherwise(F.least(place.cast("int"), F.lit(parts - 1)))  # rows without an id come last
+    part = id_range(docs, parts)
     ids = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_order"), part.alias("_part"))
     heads = ids.groupBy("_part").agg(F.max("_order").alias("_head"))  # one row per part
     around, every = Window.orderBy("_part"), Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
