@@ -321,3 +321,8 @@ def storage_footprint(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of the normalized tables against those of the flat report built from them."""
     tables = read_export(spark, folder)
     return FP.storage_footprint(tables, D.denormalize(tables), scratch_path(spark, "footprint"))
+
+
+def orphans_claimed_by_next_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored child rows that a coming load would attach to a new company."""
+    return K.orphans_claimed_by_next_load(read_export(spark, folder))

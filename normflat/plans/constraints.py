@@ -174,3 +174,27 @@ CHECK_DOMAIN_SQL = " UNION ALL ".join(
     f"CAST(MAX(length({c})) AS INTEGER) AS length FROM {_VIEWS[t]} WHERE length({c}) > {lim} GROUP BY 3"
     for (t, c), lim in TEXT_LIMITS.items()
 )
+
+
+CHILD_TABLES = ["Model", "Founder", "Headquarter", "EngineType", "OperatingIncome"]
+
+
+def orphans_claimed_by_next_load(tables: dict[str, DataFrame]) -> DataFrame:
+    """Child rows whose company id is the next free one or higher.
+
+    New companies are numbered upward from there, so a coming load would
+    attach these rows to a company they do not belong to. Returns
+    ``(table_name, company_id, child_rows)``; repeated rows count each time.
+    """
+    next_id = tables["Company"].agg(F.coalesce(F.max("id") + 1, F.lit(0)).alias("n")).first()["n"]
+    return _union([
+        tables[t].where(F.col("company_id") >= next_id).groupBy("company_id").agg(F.count(F.lit(1)).alias("child_rows"))
+        .select(F.lit(t).alias("table_name"), "company_id", "child_rows") for t in CHILD_TABLES])
+
+
+_CHILD_EXPORTS = {"Model": "model_store", "Founder": "founder_store", "Headquarter": "headquarter_store",
+                  "EngineType": "engine_link", "OperatingIncome": "income_store"}
+ORPHANS_CLAIMED_BY_NEXT_LOAD_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, company_id, COUNT(*) AS child_rows FROM {source} "
+    "WHERE company_id >= (SELECT COALESCE(MAX(id) + 1, 0) FROM company_store) GROUP BY company_id"
+    for t, source in _CHILD_EXPORTS.items())
