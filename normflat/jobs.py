@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normflat.operators.keys import next_key_value
-from normflat.operators.lookups import encode_lookup
+from normflat.operators.lookups import encode_lookup, strict_lookup
 from normflat.plans import constraints as K
 from normflat.plans import denormalize as D
 from normflat.plans import estimates as E
@@ -43,11 +43,10 @@ def store_next_keys(spark: SparkSession, folder: str) -> N.NextKeys:
     )
 
 
-def _all_rows_keyed(spark, folder, keys: N.NextKeys | None = None) -> DataFrame:
-    """Every non-blank sheet row keyed as a new company, without rejecting workbooks."""
-    country, engine = _dims(spark, folder)
-    keys = keys or store_next_keys(spark, folder)
-    return N.keyed_rows(read_sheet(spark, folder), country, engine, keys, only_clean_workbooks=False)
+def _numbered(spark, folder, *cells: str, keys: N.NextKeys | None = None) -> DataFrame:
+    """Every non-blank sheet row keyed as a new company, with the named parsed columns."""
+    keys = keys or N.NextKeys(company=next_key_value(_t(spark, folder, "company_store")))
+    return N.numbered_rows(_t(spark, folder, "maker_sheet"), keys, list(cells))
 
 
 # Intake parsing, validation and keys
@@ -83,58 +82,57 @@ def next_company_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_company_keys(spark: SparkSession, folder: str) -> DataFrame:
     """New company keys for every non-blank intake row, in (src_file, src_row) order."""
-    e = N.expanded(_all_rows_keyed(spark, folder))
-    return e.select("company_id", "src_file", "src_row")
+    return _numbered(spark, folder).select("company_id", "src_file", "src_row")
 
 
 def assign_child_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Dense Model, Founder and Headquarter keys continuing each stored maximum."""
-    e = N.expanded(_all_rows_keyed(spark, folder))
-    m = N.model_rows(e, with_pos=True).select(F.lit("Model").alias("child"), "company_id", "pos", "id")
-    f = N.founder_rows(e, with_pos=True).select(F.lit("Founder").alias("child"), "company_id", "pos", "id")
-    h = N.headquarter_rows(e).select(F.lit("Headquarter").alias("child"), "company_id",
-                                     F.lit(0).alias("pos"), "id")
-    return m.unionByName(f).unionByName(h)
+    e = _numbered(spark, folder, "models", "founders", "hq_country", keys=store_next_keys(spark, folder))
+    # One branch lists the items of all three kinds, so the numbered rows are computed once.
+    def kind(child: str, first: str, n: F.Column) -> F.Column:
+        return F.struct(F.lit(child).alias("child"), F.col(first).alias("first"), n.alias("n"))
+
+    kinds = F.array(kind("Model", "model_base", F.size("models")), kind("Founder", "founder_base", F.size("founders")),
+                    kind("Headquarter", "hq_base", F.when(F.col("hq_country").isNotNull(), 1).otherwise(0)))
+    k = e.select("company_id", F.explode(kinds).alias("k")).where(F.col("k.n") > 0)
+    items = k.select("company_id", "k.child", "k.first", F.explode(F.sequence(F.lit(0), F.col("k.n") - 1)).alias("pos"))
+    return items.select("child", "company_id", "pos", (F.col("first") + F.col("pos")).alias("id"))
 
 
 def encode_company_country(spark: SparkSession, folder: str) -> DataFrame:
     """Intake Company rows with every exactly matching country id (null when none)."""
-    country, _ = _dims(spark, folder)
-    e = N.expanded(_all_rows_keyed(spark, folder))
-    rows = e.select(F.col("company_id").alias("id"), "brand", "ceo", F.col("country").alias("_country"),
-                    "foundation", "ev")
-    enc = encode_lookup(rows, "_country", country, "id", "nicename", "country_id")
-    return enc.select("id", "brand", "ceo", F.col("country_id").cast("int"), "foundation", "ev")
+    rows = _numbered(spark, folder, "brand", "ceo", "country", "foundation", "ev")
+    enc = encode_lookup(rows, "country", _t(spark, folder, "country_ref"), "id", "nicename", "country_id")
+    return enc.select(F.col("company_id").alias("id"), "brand", "ceo", F.col("country_id").cast("int"), "foundation", "ev")
 
 
 def explode_models(spark: SparkSession, folder: str) -> DataFrame:
     """One row per listed model of each intake row, in list order."""
-    e = N.expanded(_all_rows_keyed(spark, folder))
-    return N.model_rows(e, with_pos=True).select("company_id", F.col("pos").cast("int"), "name")
+    return _numbered(spark, folder, "models").select("company_id", F.posexplode("models").alias("pos", "name"))
 
 
 def explode_founders(spark: SparkSession, folder: str) -> DataFrame:
     """One row per cleaned founder name of each intake row."""
-    e = N.expanded(_all_rows_keyed(spark, folder))
-    return N.founder_rows(e, with_pos=True).select("company_id", F.col("pos").cast("int"), "full_name")
+    return _numbered(spark, folder, "founders").select("company_id", F.posexplode("founders").alias("pos", "full_name"))
 
 
 def explode_engine_links(spark: SparkSession, folder: str) -> DataFrame:
     """One bridge row per listed engine, resolved exactly (null when unknown)."""
-    e = N.expanded(_all_rows_keyed(spark, folder))
-    return N.engine_type_rows(e, with_pos=True).select("company_id", F.col("pos").cast("int"), "engine_id")
+    items = _numbered(spark, folder, "engine_types").select("company_id", F.posexplode("engine_types").alias("pos", "label"))
+    found = strict_lookup(items, "label", _t(spark, folder, "engine_ref"), "id", "type", "engine_id")
+    return found.select("company_id", "pos", F.col("engine_id").cast("int"))
 
 
 def explode_income(spark: SparkSession, folder: str) -> DataFrame:
     """One typed income row per line of each intake row."""
-    e = N.expanded(_all_rows_keyed(spark, folder))
-    return N.income_rows(e, with_pos=True).select("company_id", F.col("line").cast("int"), "year", "income")
+    return N.income_rows(_numbered(spark, folder, "operating_income"), with_pos=True).select("company_id", "line", "year", "income")
 
 
 def extract_headquarters(spark: SparkSession, folder: str) -> DataFrame:
     """One headquarters row per intake row: city and country id after the last separator."""
-    e = N.expanded(_all_rows_keyed(spark, folder))
-    return N.headquarter_rows(e).select("company_id", "city", "country_id")
+    rows = _numbered(spark, folder, "hq_city", "hq_country").where(F.col("hq_country").isNotNull())
+    found = strict_lookup(rows, "hq_country", _t(spark, folder, "country_ref"), "id", "nicename", "country_id")
+    return found.select("company_id", F.col("hq_city").alias("city"), F.col("country_id").cast("int"))
 
 
 def round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,6 +300,11 @@ def approx_income_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return E.approx_income_quantiles(_t(spark, folder, "income_store"))
 
 
+def income_outliers_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Incomes outside their year's band from the 1st to the 99th percentile."""
+    return E.income_outliers_by_year(_t(spark, folder, "income_store"))
+
+
 def approx_top_model_names(spark: SparkSession, folder: str) -> DataFrame:
     return E.approx_top_model_names(_t(spark, folder, "model_store"))
 

@@ -44,6 +44,19 @@ def approx_income_quantiles(income: DataFrame, accuracy: int = 10_000) -> DataFr
     return agg.select("year", "n", *[F.col("_q")[i].cast("bigint").alias(a) for i, a in enumerate(["p50", "p90", "p99"])])
 
 
+def income_outliers_by_year(income: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Incomes below the estimated 1st or above the 99th percentile of their year.
+
+    Both limits are incomes of that year, off by at most ``n / accuracy`` ranks.
+    Returns ``company_id, year, income, low, high``; null incomes take no part.
+    """
+    known = income.where(F.col("income").isNotNull())
+    bands = known.groupBy("year").agg(F.percentile_approx("income", [0.01, 0.99], accuracy).alias("_q"))
+    bands = bands.select(F.col("year").alias("_year"), F.col("_q")[0].alias("low"), F.col("_q")[1].alias("high"))
+    found = known.join(bands, F.col("year").eqNullSafe(F.col("_year"))).where((F.col("income") < F.col("low")) | (F.col("income") > F.col("high")))
+    return found.select("company_id", "year", "income", "low", "high")
+
+
 def approx_top_model_names(model: DataFrame, share: float = 0.01) -> DataFrame:
     """Names holding at least ``share`` of all non-null model rows, with their counts."""
     named = model.where(F.col("name").isNotNull())

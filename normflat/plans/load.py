@@ -264,6 +264,51 @@ def merge_flat(store: Store) -> int:
     return rebuild_flat_parts(store, store.tables(), parts, tag=f"merge-upto-{newest}")
 
 
+def flat_drift(flat: DataFrame, current: DataFrame) -> DataFrame:
+    """Companies whose rows differ between a company-keyed flat table and its current rows.
+
+    Rows are compared as multisets, null equal to null. Returns ``company_id``,
+    ``flat_rows``, ``store_rows`` and ``changed_columns``: the columns whose sets
+    of distinct values differ. Every step is a combining aggregate, so a company
+    with very many rows is never held in one task.
+    """
+    cells = list(FLAT.names)
+    sides = flat.select("company_id", *cells, F.lit(1).alias("_f"), F.lit(0).alias("_s")).unionByName(
+        current.select("company_id", *cells, F.lit(0).alias("_f"), F.lit(1).alias("_s")))
+    rows = sides.groupBy("company_id", *cells).agg(F.sum("_f").alias("_f"), F.sum("_s").alias("_s"))
+    differ = rows.where(F.col("_f") != F.col("_s")).select(F.col("company_id").alias("_id")).distinct()
+    rows = rows.join(differ, F.col("company_id").eqNullSafe(F.col("_id")), "left_semi")
+    values = rows.select("company_id", "_f", "_s", F.posexplode(F.array(*cells)).alias("_at", "_value"))
+    values = values.groupBy("company_id", "_at", "_value").agg(F.sum("_f").alias("_f"), F.sum("_s").alias("_s"))
+    one_sided = (F.col("_f") == 0) | (F.col("_s") == 0)
+    first = F.col("_at") == 0
+    out = values.groupBy("company_id").agg(
+        F.sum(F.when(first, F.col("_f")).otherwise(0)).alias("flat_rows"),
+        F.sum(F.when(first, F.col("_s")).otherwise(0)).alias("store_rows"),
+        F.array_sort(F.collect_set(F.when(one_sided, F.col("_at")))).alias("_changed"))
+    names = F.array(*[F.lit(c) for c in cells])
+    return out.select("company_id", "flat_rows", "store_rows",
+                      F.transform("_changed", lambda at: F.element_at(names, at + 1)).alias("changed_columns"))
+
+
+def flat_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """The company-keyed flat rows of ``tables``, with one copy of each company."""
+    return D.denormalize({**tables, "Company": tables["Company"].distinct()}, keep_id=True)
+
+
+def merge_changes(target: Store, tables: dict[str, DataFrame]) -> DataFrame:
+    """Bring the company-keyed flat table of ``target`` in line with ``tables``; returns its rows.
+
+    Use this when ``tables`` may have lost or changed rows, which a commit log of
+    appends does not show. Changed companies are replaced and missing ones removed;
+    only the id ranges that hold one are written.
+    """
+    target.schemas[FLAT_BY_COMPANY] = FLAT_BY_COMPANY_SCHEMA
+    changed = flat_drift(target.read_parts(FLAT_BY_COMPANY), flat_rows(tables))
+    rebuild_flat_parts(target, tables, parts_of(changed), tag=f"merge-upto-{target.last_seq(exclude=FLAT_BY_COMPANY)}")
+    return target.read_parts(FLAT_BY_COMPANY)
+
+
 def flat_upsert(store: Store) -> DataFrame:
     """Merge the store into the company-keyed flat table and return its rows."""
     store.schemas[FLAT_BY_COMPANY] = FLAT_BY_COMPANY_SCHEMA

@@ -12,8 +12,9 @@ The plan of a load:
 4. expand copies back and generate the Company, Model, Founder, Headquarter,
    EngineType and OperatingIncome rows.
 
-The same plan without step 2's rejection serves the per-operator views
-(``explode_models`` and friends), which key every non-blank row.
+The views of single generators (``explode_models`` and friends) key every
+non-blank row and need no validation: ``numbered_rows`` parses and shuffles only
+the columns they use.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normflat.operators.keys import expand_copies, running_offsets
-from normflat.plans.sheet import _BLANK_SQL, VALIDATE_BATCH_SQL, annotate, non_blank
+from normflat.plans.sheet import _BLANK_SQL, VALIDATE_BATCH_SQL, annotate, non_blank, parse_wide_rows
 from normflat.plans.sql_parts import DATE_TEXT_SQL, INT_FIELD_RE, STRIP_CHARS_SQL
 from normflat.session import materialize
 from normflat.sources.tables import MAKER_SHEET
@@ -52,9 +53,8 @@ def collapse_copies(sheet: DataFrame) -> DataFrame:
     return non_blank(sheet).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def keyed_rows(sheet: DataFrame, country: DataFrame, engine: DataFrame, keys: NextKeys,
-               only_clean_workbooks: bool = True) -> DataFrame:
-    """Distinct parsed rows with the first key of each table they feed.
+def keyed_rows(sheet: DataFrame, country: DataFrame, engine: DataFrame, keys: NextKeys) -> DataFrame:
+    """Distinct parsed rows of faultless workbooks with the first key of each table they feed.
 
     Columns: the parsed record, ``country_id``, ``hq_country_id``,
     ``engine_ids``, ``violations``, ``_copies`` and ``company_base``,
@@ -65,9 +65,8 @@ def keyed_rows(sheet: DataFrame, country: DataFrame, engine: DataFrame, keys: Ne
     # written, so the rejection list, the key offsets and the rows all scan
     # the written result instead of parsing the sheet again.
     a = materialize(annotate(collapse_copies(sheet), country, engine, keep=["_copies"]), "parsed")
-    if only_clean_workbooks:
-        bad = a.where(F.size("violations") > 0).select("src_file").distinct()
-        a = a.join(bad, "src_file", "left_anti")
+    bad = a.where(F.size("violations") > 0).select("src_file").distinct()
+    a = a.join(bad, "src_file", "left_anti")
     n = F.col("_copies")
     weights = {
         "_pre_company": n,
@@ -90,6 +89,25 @@ def expanded(keyed: DataFrame) -> DataFrame:
     return e.withColumn("company_id", F.col("company_base") + F.col("_copy"))
 
 
+def numbered_rows(sheet: DataFrame, keys: NextKeys, cells: list[str]) -> DataFrame:
+    """Every non-blank row as a new company, with the parsed columns ``cells`` alone.
+
+    No workbook is rejected. Copies of a row take consecutive keys. Lists whose
+    items have ids of their own come with the id of their first item, as in
+    :func:`expanded`.
+    """
+    rows = parse_wide_rows(sheet).select("src_file", "src_row", *cells)
+    first = {"company_id": (F.lit(1), keys.company)}
+    if "models" in cells:
+        first["model_base"] = (_size0("models"), keys.model)
+    if "founders" in cells:
+        first["founder_base"] = (_size0("founders"), keys.founder)
+    if "hq_country" in cells:
+        first["hq_base"] = (F.when(F.col("hq_country").isNotNull(), 1).otherwise(0), keys.headquarter)
+    k = running_offsets(rows, ["src_file"], "src_row", {name: size for name, (size, _) in first.items()})
+    return k.withColumns({name: F.col(name) + F.lit(start) for name, (_, start) in first.items()} | {"_copy": F.lit(0)})
+
+
 def _child_id(base: str, list_col: str) -> Column:
     return F.col(base) + F.col("_copy") * _size0(list_col) + F.col("pos")
 
@@ -102,7 +120,7 @@ def company_rows(e: DataFrame) -> DataFrame:
 
 
 def model_rows(e: DataFrame, with_pos: bool = False) -> DataFrame:
-    x = e.select("company_id", "company_base", "_copy", "model_base", "models",
+    x = e.select("company_id", "_copy", "model_base", "models",
                  F.posexplode("models").alias("pos", "name"))
     cols = [_child_id("model_base", "models").alias("id"), "company_id", "name"]
     return x.select(*cols, "pos") if with_pos else x.select(*cols)

@@ -242,12 +242,8 @@ class Store:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
         df.select(*cols, F.col(part_col).cast("int").alias("part")).write.mode("errorifexists") \
             .partitionBy("part").parquet(path)
-        try:
-            written = self.spark.read.parquet(path).groupBy("part").count().collect()
-        except Exception as exc:
-            if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "Unable to infer schema" not in str(exc):
-                raise
-            written = []
+        with_part = T.StructType([*schema.fields, T.StructField("part", T.IntegerType())])
+        written = self.spark.read.schema(with_part).parquet(path).groupBy("part").count().collect()
         parts = sorted(int(r["part"]) for r in written)
         rows = sum(int(r["count"]) for r in written)
         self._log(table, commit_id, batch_id, rows, parts=parts, covers=sorted(set(covers)))

@@ -114,9 +114,21 @@ EXPORT_NAMES = {
     "OperatingIncome": "income_store",
 }
 
+# The same tables as they were when the company-keyed flat table was last merged.
+EARLIER_NAMES = {
+    "Country": "country_ref",
+    "Engine": "engine_ref",
+    "Company": "company_before",
+    "Model": "model_before",
+    "Founder": "founder_before",
+    "Headquarter": "headquarter_before",
+    "EngineType": "engine_link_before",
+    "OperatingIncome": "income_before",
+}
+
 SCHEMAS = {
     "maker_sheet": MAKER_SHEET,
-    **{EXPORT_NAMES[k]: v for k, v in NORMALIZED.items()},
+    **{names[k]: v for k, v in NORMALIZED.items() for names in (EXPORT_NAMES, EARLIER_NAMES)},
 }
 
 
@@ -130,9 +142,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def read_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_export(spark: SparkSession, folder: str, names: dict[str, str] = EXPORT_NAMES) -> dict[str, DataFrame]:
     """All eight normalized tables of an exported store, by normalized name."""
-    return {k: read_table(spark, folder, v) for k, v in EXPORT_NAMES.items()}
+    return {k: read_table(spark, folder, v) for k, v in names.items()}
 
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
