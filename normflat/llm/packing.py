@@ -178,7 +178,20 @@ def placements(sequences: DataFrame) -> DataFrame:
     return rows.select("_piece.*", "sequence_id", before.alias("offset"))
 
 
+def packed_tokens(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> DataFrame:
+    """Every piece of the texts with its ``ids`` and its place in a sequence.
+
+    The pieces are written first. Only their lengths go through the packing
+    rounds, and the ids join the places at the end, so no task holds the tokens
+    of many sequences. Null, empty and repeated texts are as in
+    :func:`token_pieces`.
+    """
+    pieces = materialize(token_pieces(docs, vocabulary, capacity).withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    places = placements(pack(pieces.select("_row", "length"), capacity)).drop("length")
+    return pieces.join(places, "_row").drop("_row")
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each text of ``documents`` lies in sequences of 2048 tokens."""
     pieces = token_pieces(read_documents(spark, folder), read_vocabulary(), keep_ids=False)
-    return placements(pack(pieces))
+    return placements(pack(materialize(pieces, "pieces")))

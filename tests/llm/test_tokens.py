@@ -117,3 +117,17 @@ def test_token_file_in_document_order(spark, odd_docs, no_docs, vocabulary, toke
     path = scratch_path(spark, "tokens-test")
     token_codes.write_tokens(no_docs, vocabulary, path)
     assert token_codes.read_token_digests(spark, path).count() == 0
+
+
+def test_packed_tokens_carry_their_own_ids(odd_docs, no_docs, vocabulary, tokenizer):
+    twice = odd_docs.union(odd_docs)
+    rows = packing.packed_tokens(twice, vocabulary, 100).collect()
+    assert all(zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] and len(r["ids"]) == r["length"] for r in rows)
+    total = sum(len(tokenizer.encode(d["text"] or "", add_special_tokens=False).ids) + 1 for d in twice.collect())
+    assert sum(r["length"] for r in rows) == total
+    ends: dict[int, int] = {}
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends.get(r["sequence_id"], 0)
+        ends[r["sequence_id"]] = r["offset"] + r["length"]
+    assert max(ends.values()) <= 100
+    assert packing.packed_tokens(no_docs, vocabulary).count() == 0
