@@ -30,8 +30,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the texts and place their pieces in sequences of 2048 tokens."""
-    pieces = packing.token_pieces(docs, bpe.read_vocabulary())
-    return packing.placements(packing.pack(pieces))
+    return packing.packed_tokens(docs, bpe.read_vocabulary())
 
 
 STAGES = [
