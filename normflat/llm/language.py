@@ -28,6 +28,11 @@ EVIDENCE = 60
 _BLANK = 32
 
 
+def _before(marks: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How many marks come before each of the given places."""
+    return np.concatenate([np.zeros(1, np.int32), np.cumsum(marks, dtype=np.int32)])[at]
+
+
 class Grams:
     """Hashed n-grams of texts laid end to end; anything but letters is a blank."""
 
@@ -43,22 +48,22 @@ class Grams:
 
     def buckets(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray | None]:
         """The bucket of every n-gram of each text; None for a text without a letter."""
-        lead = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        at = _before((data & 0xC0) != 0x80, offsets)
         points = self._fold(np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32))
-        at = lead[offsets]
         keep = np.ones(len(points), bool)  # one blank between words
         keep[1:] = (points[1:] != _BLANK) | (points[:-1] != _BLANK)
-        at = np.concatenate([[0], np.cumsum(keep)])[at].tolist()
+        at = _before(keep, at)
         points = points[keep]
         mixed = points * np.uint32(0x9E3779B1)
         hashed, grams = mixed, []
         for n in ORDERS:
             if n > 1:
                 hashed = (hashed[:-1] ^ (hashed[:-1] >> np.uint32(15))) * np.uint32(0x85EBCA77) + mixed[n - 1:]
-            grams.append(((hashed ^ (hashed >> np.uint32(13))) * np.uint32(0xC2B2AE3D) >> np.uint32(18)).astype(np.int64))
-        letters = np.concatenate([[0], np.cumsum(points != _BLANK)])
-        for a, z in zip(at, at[1:]):
-            yield np.concatenate([g[a:max(a, z - n + 1)] for n, g in zip(ORDERS, grams)]) if letters[z] > letters[a] else None
+            grams.append(((hashed ^ (hashed >> np.uint32(13))) * np.uint32(0xC2B2AE3D) >> np.uint32(18)).astype(np.uint16))
+        letters = np.diff(_before(points != _BLANK, at)).tolist()
+        at = at.tolist()
+        for a, z, some in zip(at, at[1:], letters):
+            yield np.concatenate([g[a:max(a, z - n + 1)] for n, g in zip(ORDERS, grams)]) if some else None
 
 
 def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS, smoothing: float = 0.5) -> tuple[list[str], np.ndarray, np.ndarray]:
