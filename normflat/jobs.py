@@ -19,6 +19,7 @@ from normflat.plans import estimates as E
 from normflat.plans import footprint as FP
 from normflat.plans import intake as I
 from normflat.plans import normalize as N
+from normflat.plans import quarantine as Q
 from normflat.plans import reports as R
 from normflat.plans import sheet as S
 from normflat.session import materialize, scratch_path
@@ -205,6 +206,11 @@ def check_domain(spark: SparkSession, folder: str) -> DataFrame:
     return K.check_domain(read_export(spark, folder))
 
 
+def enforce_store_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stored rows that keep every constraint apart from those that break one; counts per table."""
+    return Q.enforce_constraints(read_export(spark, folder), scratch_path(spark, "constrained"))
+
+
 # Reports over the store
 
 def companies_missing_children(spark: SparkSession, folder: str) -> DataFrame:
