@@ -26,6 +26,8 @@ from normflat.session import materialize
 
 #: Most items and tokens that one task packs at once; more are packed in several groups.
 GROUP_ITEMS, GROUP_TOKENS = 200_000, 4_000_000
+#: Sequences that a task hands on at a time, as their members may carry ids.
+SLICE = 500
 
 
 def cut_lengths(length: int, capacity: int) -> list[int]:
@@ -114,8 +116,8 @@ def _pack_round(items: DataFrame, capacity: int, slack: int, level: int) -> Data
         members = members.chunk(0) if isinstance(members, pa.ChunkedArray) else members
         filled = np.bincount(bins, weights=sizes).astype(np.int64)
         last = np.searchsorted(bins[order], np.arange(len(filled)), side="right")
-        for a in range(0, len(filled), 500):  # a few sequences at a time, as members may carry ids
-            z = min(a + 2000, len(filled))
+        for a in range(0, len(filled), SLICE):
+            z = min(a + SLICE, len(filled))
             low = int(last[a - 1]) if a else 0
             part = members.take(pa.array(order[low:last[z - 1]]))
             ends = np.concatenate([[0], np.cumsum(part.value_lengths().to_numpy(zero_copy_only=False))])

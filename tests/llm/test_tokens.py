@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from normflat.llm import bpe, packing, token_codes
 from normflat.llm.batches import text_chunks
@@ -93,6 +94,13 @@ def test_open_sequences_meet_in_later_rounds(spark):
     assert len(sequences) <= 1.1 * sum(lengths) / 100
 
 
+def test_many_sequences_of_one_task_hold_each_piece_once(spark):
+    pieces = spark.range(3000).select(F.col("id").alias("doc_id"), (60 + F.col("id") % 41).alias("length")).coalesce(1)
+    sequences = packing.pack(pieces, 100).collect()
+    assert len({s["sequence_id"] for s in sequences}) == len(sequences) > 1500
+    assert sorted(m["doc_id"] for s in sequences for m in s["members"]) == list(range(3000))
+
+
 def test_codes_give_each_id_alone():
     rng = np.random.default_rng(1)
     for n in (0, 1, 511, 512, 513, 5000):
