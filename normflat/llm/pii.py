@@ -1,11 +1,12 @@
 """Personal data in texts: fixed kinds by pattern, further identifiers by bootstrapping.
 
 E-mail addresses, IP addresses, card and phone numbers have patterns of their own.
-Other identifiers (customer numbers, keys, tokens) are found by their context. The
-known entities are seeds: the labels they stand behind (``mail: ``, ``token = "``)
-are scored by how many of their distinct values are known, and the values of labels
-that score high become known in turn. A few passes over this label-value graph,
-which is far smaller than the corpus, discover identifiers of unseen shape.
+Other identifiers (customer numbers, keys, local phone numbers) are found by their
+context: a label (``mail: ``, ``token = "``) or the one or two words before them. The
+known entities are seeds. Contexts are scored by how much of what follows them is
+known, and the values behind those that score high become known in turn, until no
+further context is found. The passes run over this context-value graph, which is far
+smaller than the corpus.
 
 Everything is built from SQL functions, and no text leaves the task that scans it.
 """
@@ -33,15 +34,22 @@ PATTERNS = {
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _IP = rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"
 
-#: A label, a sign that ends it, and a value of six characters or more.
-_LABEL = r"[A-Za-z][A-Za-z0-9_-]{0,30}+ ?[=:#] ?[\"']?"
-_VALUE = r"[A-Za-z0-9][A-Za-z0-9+/_.@-]{4,}+[A-Za-z0-9]?"
-LABELLED = rf"(?<![A-Za-z0-9_-]){_LABEL}{_VALUE}"
+#: What may be an identifier: groups of digits, or a run of five characters or more with a digit.
+_GROUP = "[0-9][0-9.-]*+"
+CANDIDATE = (rf"(?<![A-Za-z0-9+/_.@-])(?:(?:\([0-9]{{1,5}}\)[ -]?)?{_GROUP}(?: {_GROUP}){{0,7}}+(?![A-Za-z0-9+/_@])"
+             r"|(?=[A-Za-z+/_.@-]*+[0-9])[A-Za-z0-9][A-Za-z0-9+/_.@-]{4,}+)")
+#: Contexts at the end of the text before a value: a label with the sign that ends it, two words, one word.
+_WORD, _OPEN = r"\p{L}[\p{L}'-]*+,?", r"[\"'(<\[]?$"
+_LABEL = r"(?<![A-Za-z0-9_-])([A-Za-z][A-Za-z0-9_-]{0,30}+ ?[=:#] ?[\"']?)$"
+CONTEXTS = (_LABEL, rf"\s({_WORD}\s+{_WORD})\s+{_OPEN}", rf"\s({_WORD})\s+{_OPEN}")
+_SIGN = "[=:#]"
+#: So many characters before a value are searched for its contexts.
+REACH = 80
 #: A key is a seed by its shape: long, with letters and digits.
 _KEY = r"^(?=[^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z])[A-Za-z0-9+/_-]{24,}$"
 
-#: A label counts as a pattern if this share of its values is known, and at least so many.
-LEAST_SHARE, LEAST_KNOWN, ROUNDS = 0.5, 2, 3
+#: A context counts as a pattern if this share of what follows it is known, and at least so many values.
+LEAST_SHARE, LEAST_KNOWN = 0.5, 2
 
 
 def _starts(gaps: Column, matches: Column) -> Column:
@@ -92,57 +100,95 @@ def _span(start: Column, value: Column, kind: str) -> Column:
 
 
 _SPANS = "array<struct<start:bigint,rank:int,end:bigint,value:string>>"
+_SEEN = "array<struct<start:bigint,value:string,contexts:array<string>,base:boolean>>"
+
+
+def _contexts(before: Column) -> Column:
+    """The contexts that the text before a value ends with, in lower case with single blanks."""
+    found = F.array(*[F.regexp_extract(before, p, 1) for p in CONTEXTS])
+    return F.filter(F.transform(found, lambda c: F.lower(F.regexp_replace(c, r"\s+", " "))), lambda c: c != "")
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, base spans and labelled values of each whole text."""
+    """``doc_id``, ``text_key``, base spans and, as ``seen``, possible identifiers of each whole text.
+
+    ``seen`` holds the base spans and all candidates apart from them, with their contexts.
+    """
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    patterns = PATTERNS | {"labelled": LABELLED}
+    patterns = PATTERNS | {"candidate": CANDIDATE}
     found = found.select("*", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(f"m_{k}") for k, p in patterns.items()])
     # The texts between the matches are needed only where there is a match.
     found = found.select("*", *[F.when(F.size(f"m_{k}") > 0, F.split("text", p, -1)).alias(f"g_{k}") for k, p in patterns.items()])
 
-    def spans(kind: str) -> Column:
-        matches = F.col(f"m_{kind}")
-        placed = F.arrays_zip(_starts(F.col(f"g_{kind}"), matches).alias("start"), matches.alias("value"))
-        good = F.filter(placed, lambda s: _valid(kind, s["value"]))
-        return F.when(F.size(matches) > 0, F.transform(good, lambda s: _span(s["start"], s["value"], kind))).otherwise(F.array().cast(_SPANS))
+    def placed(kind: str) -> Column:
+        """Each match with its start and the text before it, which may reach into the last match."""
+        gaps, matches = F.col(f"g_{kind}"), F.col(f"m_{kind}")
+        last = F.concat(F.array(F.lit(" ")), F.slice(matches, 1, F.size(matches) - 1))
+        before = F.zip_with(last, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.substring(F.concat(m, g), -REACH, REACH))
+        return F.when(F.size(matches) > 0, F.arrays_zip(_starts(gaps, matches).alias("start"), matches.alias("value"), before.alias("before")))
+
+    def seen(s: Column, value: Column, base: bool) -> Column:
+        return F.struct(s["start"].alias("start"), value.alias("value"), _contexts(s["before"]).alias("contexts"), F.lit(base).alias("base"))
 
-    base = F.array_sort(F.concat(*[spans(k) for k in PATTERNS]))
-    placed = F.arrays_zip(_starts(F.col("g_labelled"), F.col("m_labelled")).alias("start"), F.col("m_labelled").alias("match"))
+    found = found.select("doc_id", "text", *[placed(k).alias(k) for k in patterns])
 
-    def split(s: Column) -> Column:
-        label = F.regexp_extract(s["match"], f"^{_LABEL}", 0)
-        value = F.substr(s["match"], F.length(label) + 1)
-        value = F.regexp_replace(value, "[^A-Za-z0-9]+$", "")
-        return F.struct(F.lower(label).alias("label"), (s["start"] + F.length(label)).cast("long").alias("start"), value.alias("value"))
+    def valid(kind: str) -> Column:
+        return F.filter(kind, lambda s: _valid(kind, s["value"]))
 
-    labelled = F.filter(F.transform(placed, split), lambda s: s["value"].rlike("[0-9]"))
+    def spans(kind: str) -> Column:
+        return F.coalesce(F.transform(kind, lambda s: _span(s["start"], s["value"], kind)), F.array().cast(_SPANS))
+
+    found = found.select("doc_id", "text", "candidate", *[valid(k).alias(k) for k in PATTERNS])
+    found = found.select("*", F.array_sort(F.concat(*map(spans, PATTERNS))).alias("base"))
+    apart = F.filter("candidate", lambda s: ~F.exists("base", lambda b: (b["start"] < s["start"] + F.length(s["value"])) & (s["start"] < b["end"])))
+    more = F.transform(apart, lambda s: seen(s, F.regexp_replace(s["value"], "[^A-Za-z0-9]+$", ""), False))
+    more = F.filter(more, lambda s: F.length(s["value"]) >= 5)
+    known = [F.transform(k, lambda s: seen(s, s["value"], True)) for k in PATTERNS]
     return found.select(
-        "doc_id", F.xxhash64("text").alias("text_key"), base.alias("base"),
-        F.when(F.size("m_labelled") > 0, labelled).alias("labelled"))
+        "doc_id", F.xxhash64("text").alias("text_key"), "base",
+        F.concat(*[F.coalesce(part, F.array().cast(_SEEN)) for part in [*known, more]]).alias("seen"))
 
 
-def _known(value: Column) -> Column:
-    whole = [value.rlike(f"^(?:{p})$") & _valid(k, value) for k, p in PATTERNS.items()]
-    return whole[0] | whole[1] | whole[2] | whole[3] | value.rlike(_KEY)
+def _is_key(context: Column, value: Column) -> Column:
+    """Whether a labelled value is a key by its shape."""
+    return context.rlike(_SIGN) & value.rlike(_KEY)
 
 
-def learn_labels(values: DataFrame) -> DataFrame:
-    """Labels whose values are identifiers, from distinct ``(label, value)`` rows."""
-    graph = materialize(values.select("label", "value", _known(F.col("value")).alias("seed")), "labels")
-    known = graph.where("seed").select("value").distinct()
-    count = -1
-    for _ in range(ROUNDS):
-        scored = graph.join(known.withColumn("known", F.lit(1)), "value", "left").groupBy("label").agg(
-            F.sum("known").alias("known"), F.count(F.lit(1)).alias("all"))
-        good = materialize(scored.where((F.col("known") >= LEAST_KNOWN) & (F.col("known") >= LEAST_SHARE * F.col("all"))).select("label"), "good")
+def count_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """How often each ``context`` of one or two words stands in the texts, as ``context`` and ``total``."""
+    words = F.split(F.lower("text"), r"\s+")
+    keys = docs.select(words.alias("words")).select(F.explode(F.concat(
+        F.transform("words", lambda w: F.xxhash64(w)),
+        F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.xxhash64(F.concat(a, F.lit(" "), b))))).alias("key"))
+    # Only the keys are compared with all words of the corpus.
+    wanted = materialize(contexts.select(F.xxhash64("context").alias("key")), "context-keys")
+    totals = keys.join(wanted, "key", "left_semi").groupBy("key").agg(F.count(F.lit(1)).alias("total"))
+    return contexts.select("context", F.xxhash64("context").alias("key")).join(totals, "key").select("context", "total")
+
+
+def learn_contexts(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """Contexts whose values are identifiers, from ``(context, value, base)`` rows, one per place.
+
+    A label is judged by its values. Words also stand before ordinary text, so each
+    place where no candidate follows them counts as one more unknown value.
+    """
+    seed = F.col("base") | _is_key(F.col("context"), F.col("value"))
+    graph = materialize(values.groupBy("context", "value").agg(F.max(seed).alias("seed"), F.count(F.lit(1)).alias("places")), "contexts")
+    sums = graph.groupBy("context").agg(F.count(F.lit(1)).alias("all"), F.sum("places").alias("places"))
+    sums = materialize(sums.where(F.col("all") >= LEAST_KNOWN), "context-sums")
+    totals = count_contexts(docs, sums.where(~F.col("context").rlike(_SIGN)))
+    plain = F.greatest(F.coalesce("total", "places") - F.col("places"), F.lit(0))
+    sums = materialize(sums.join(totals, "context", "left").select("context", (F.col("all") + plain).alias("all")), "context-sums")
+    links = graph.join(sums, "context")
+    known, count = graph.where("seed").select("value").distinct(), -1
+    while True:  # known values only grow, so this ends
+        scored = links.join(known, "value", "left_semi").groupBy("context").agg(F.count(F.lit(1)).alias("known"), F.first("all").alias("all"))
+        good = materialize(scored.where((F.col("known") >= LEAST_KNOWN) & (F.col("known") >= LEAST_SHARE * F.col("all"))).select("context"), "good")
         now = good.count()
         if now == count:
-            break
+            return good
         count = now
-        known = graph.where("seed").select("value").union(graph.join(good, "label").select("value")).distinct()
-    return good
+        known = graph.where("seed").select("value").union(graph.join(good, "context").select("value")).distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -154,14 +200,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A null text counts as empty. Further columns are ignored.
     """
     scanned = materialize(scan(docs), "scanned")
-    values = scanned.select("doc_id", "text_key", F.explode("labelled").alias("at")).select("doc_id", "text_key", "at.*")
-    good = learn_labels(values.select("label", "value").distinct())
-    hits = values.join(good.withColumn("good", F.lit(True)), "label", "left").where(F.col("good") | F.col("value").rlike(_KEY))
+    values = scanned.select("doc_id", "text_key", F.explode("seen").alias("at")).select("doc_id", "text_key", "at.*")
+    values = values.withColumn("context", F.explode("contexts")).drop("contexts")
+    good = learn_contexts(docs, values.select("context", "value", "base"))
+    hits = values.where(~F.col("base")).join(good.withColumn("good", F.lit(True)), "context", "left").where(F.col("good") | _is_key(F.col("context"), F.col("value")))
     more = hits.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(
         F.collect_set(_span(F.col("start"), F.col("value"), "id")).alias("more"))  # bounded by one text
     rows = scanned.join(more, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")), "left")
-    apart = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    spans = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", apart)))
+    spans = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "more")))
     return rows.select("doc_id", "text_key", "base", spans.alias("spans"))
 
 
@@ -202,5 +248,8 @@ def redact(docs: DataFrame) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the personal data in each row of ``documents``."""
     found = find_personal_data(read_documents(spark, folder))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(PATTERNS)]
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["rank"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, PATTERNS), F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from normflat.llm import components, language, minhash, pii, shards, simhash
+from normflat.session import scratch_path
 from tests.conftest import data_dir
 from tests.llm.conftest import ODD_TEXTS, SCHEMA, prose
 
@@ -149,6 +150,40 @@ def test_labels_reveal_identifiers_of_other_shapes(spark):
     assert clean[6]["text"] == 'see token = "<id>" there' and clean[7]["text"] == texts[7] and clean[8]["text"] is None
 
 
+def test_every_kind_of_seed_reveals_its_context(spark):
+    # All numbers and addresses are made up for the test.
+    texts = [f"tel: +1 (555) 555-{k}000 x" for k in range(1, 5)] + [f"so call me at +1 555 555 {k}000 or the desk" for k in range(1, 5)]
+    texts += [f"mail: {name}@example.org" for name in ("jane", "joe", "ann")] + [f"card: {c}" for c in ("4539 1488 0343 6467", "4111 1111 1111 1111")]
+    asked = {"tel: 555-123-4567": "tel: <id>", "do call me at 555 123 9999.": "do call me at <id>.", "mail: jim77.example": "mail: <id>",
+             "card: 4539 1488 0343": "card: <id>", "the desk 123-4567-89 and the room": "the desk 123-4567-89 and the room"}
+    docs = spark.createDataFrame(list(enumerate(texts + list(asked))), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in pii.redact(docs).collect()}
+    assert [clean[len(texts) + k] for k in range(len(asked))] == list(asked.values())
+
+
+def test_personal_data_is_counted_by_kind(spark):
+    folder = scratch_path(spark, "personal-test")
+    text = "a@b.org, c@d.org, 1.2.3.4 and e@f.org"  # made up
+    spark.createDataFrame([(1, text, "en", "s", len(text))], SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    row = pii.document_personal_data(spark, folder).first()
+    assert (row["n_email"], row["n_ip"], row["n_card"], row["n_phone"]) == (3, 1, 0, 0)
+
+
+def test_contexts_are_learned_until_none_is_new(spark):
+    # Made-up numbers: each label shares two values with the next one, and only the first stands before known addresses.
+    texts = [f"l0: {name}@example.org" for name in ("a", "b", "c", "d")]
+    texts += [f"l{k}x: id-{k + d}-{n}" for k in range(6) for d in (0, 1) for n in (100, 200)] + ["l0: id-0-100", "l0: id-0-200"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r["spans"] for r in pii.find_personal_data(docs).collect())
+
+
+def test_words_before_ordinary_text_are_no_pattern(spark):
+    # Made-up addresses behind words that mostly stand before other words.
+    texts = [f"we saw the a{k}@example.org" for k in range(3)] + ["we saw the house and the garden of the town"] * 5 + ["we saw the 2024-budget"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["spans"] for r in pii.find_personal_data(docs).collect()}[8] == []
+
+
 def test_shards_are_exact_and_complete(spark, odd_docs, no_docs):
     rows = spark.range(5003).withColumn("shard", F.lit("own"))
     got = shards.shuffle_into_shards(rows, 7, seed=1, block_rows=300).collect()
