@@ -10,7 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Texts are processed in groups of about this many bytes, whatever the size of an Arrow batch.
@@ -45,16 +46,19 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
-def id_range(docs: DataFrame, parts: int) -> Column:
-    """The number, from 0 to ``parts`` - 1, of the equal range of ``doc_id`` that a row falls in.
+def with_id_range(docs: DataFrame, parts: int, name: str = "_part") -> DataFrame:
+    """Add the number, from 0, of the range of ``doc_id`` that a row falls in; there are at most ``parts``.
 
-    Ranges ascend with the ids. Unlike range partitioning, this reads no text to
-    find their bounds. Rows without an id fall in the first.
+    Ranges ascend with the ids and hold about as many rows each, wherever the ids lie,
+    as their bounds are quantiles. Unlike range partitioning, this reads no text to find
+    them. Rows without an id fall in the first.
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    low, span = low or 0, (high or 0) - (low or 0) + 1
-    place = F.floor((F.col("doc_id").cast("double") - F.lit(low)) / F.lit(span) * F.lit(parts))
-    return F.when(F.col("doc_id").isNull(), 0).otherwise(F.least(place.cast("int"), F.lit(parts - 1)))
+    shares = [k / parts for k in range(1, parts)]
+    found = docs.agg(F.percentile_approx("doc_id", shares, 50 * parts)).first()[0] if shares else None
+    bounds = sorted({float(x) for x in found or [0]})
+    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
+    cut = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="_place", outputCol="_range")
+    return cut.transform(docs.withColumn("_place", place)).withColumn(name, F.col("_range").cast("int")).drop("_place", "_range")
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -21,6 +21,8 @@ from normflat.session import materialize
 
 #: Neighbours that share a parent.
 RUN = 8
+#: So many nodes are sent to every task at most; with the siblings on twenty levels they take 9 MB.
+FEW_NODES = 1000
 #: The tree over the groups' roots. Groups are numbered from 0.
 TOP = -1
 #: A node is known by its tree, its level there (0: leaves) and its place on that level.
@@ -131,14 +133,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def _jump(nodes: DataFrame) -> DataFrame:
     """Let every node point to where the node it points to does, and join their paths.
 
-    The nodes pointed at either are few, and Spark sends them to every task, or are
-    many, and then none has more than a small share of the others below it.
+    The nodes pointed at are either few and sent to every task, or many, and then none
+    has more than a small share of the others below it.
     """
     below = nodes.where("up IS NOT NULL")
-    wanted = below.select(F.col("up").alias("node")).distinct()
+    wanted = materialize(below.select(F.col("up").alias("node")).distinct(), "wanted")
     targets = nodes.join(wanted, "node", "left_semi").select(
         F.col("node").alias("up"), F.col("path").alias("_path"), F.col("subroot").alias("_subroot"), F.col("up").alias("_up"))
-    far = below.join(targets, "up").select(
+    far = below.join(F.broadcast(targets) if wanted.count() <= FEW_NODES else targets, "up").select(
         "node", F.concat("path", "_path").alias("path"), F.coalesce("subroot", "_subroot").alias("subroot"), F.col("_up").alias("up"))
     return far.unionByName(nodes.where("up IS NULL"))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from normflat.llm.batches import CHUNK_BYTES, id_range, read_documents, ship_package
+from normflat.llm.batches import CHUNK_BYTES, read_documents, ship_package, with_id_range
 
 BINS, BITS, WIDTH = 256, 4, 5
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -116,18 +116,17 @@ def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
     each task sees every neighbour, and a text is moved once.
     """
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = id_range(docs, parts)
-    ids = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_order"), part.alias("_part"))
+    docs = with_id_range(docs.select("doc_id", "text"), parts).withColumn("_order", F.coalesce("doc_id", F.lit(-(1 << 63))))
+    ids = docs.select("_order", "_part")
     heads = ids.groupBy("_part").agg(F.max("_order").alias("_head"))  # one row per part
     around, every = Window.orderBy("_part"), Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     heads = heads.select("_part", "_head", F.coalesce(F.lead("_part").over(around), F.first("_part").over(every)).alias("_before"))
-    rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_order"), part.alias("_part"))
-    rows = rows.join(F.broadcast(heads), "_part").withColumn("_is_head", F.col("_order") == F.col("_head"))
+    rows = docs.join(F.broadcast(heads), "_part").withColumn("_is_head", F.col("_order") == F.col("_head"))
     own = F.struct(F.col("_part").alias("_part"), F.lit(True).alias("_own"))
     copy = F.struct(F.col("_before").alias("_part"), F.lit(False).alias("_own"))
     rows = rows.select("doc_id", "text", "_order", F.explode(F.when(F.col("_is_head"), F.array(own, copy)).otherwise(F.array(own))).alias("_to"))
     rows = rows.select("doc_id", "text", "_order", "_to.*").repartitionById(parts, F.col("_part"))
-    return rows.sortWithinPartitions("_part", F.desc("_own"), F.desc("_order")).select("doc_id", "text", "_part", "_own")
+    return rows.sortWithinPartitions("_part", F.desc("_own"), F.desc("_order"), F.desc_nulls_last("doc_id")).select("doc_id", "text", "_part", "_own")
 
 
 def edit_fingerprints(docs: DataFrame) -> DataFrame:

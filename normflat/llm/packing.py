@@ -1,11 +1,12 @@
 """Best-fit packing of documents into training sequences of a fixed length.
 
-Packing runs as a tree. Each task packs its own pieces best-fit (largest first,
-each into the fullest sequence that still has room) and closes the sequences
-that are nearly full. The others become items themselves: they move to fewer
-tasks, where best-fit joins them again, until one task has seen all that are
-left. Each round is written before the next reads it, so a lost executor repeats
-one task and never renames a sequence.
+Packing runs as a tree. Pieces are dealt evenly to as few tasks as can hold them, so
+each task sees all kinds of lengths. It packs them best-fit (largest first, each into
+the fullest sequence that still has room) and closes the sequences that are nearly
+full. The others become items themselves: they move to fewer tasks, where best-fit
+joins them again, until one task has seen all that are left. Each round is written
+before the next reads it, so a lost executor repeats one task and never renames a
+sequence.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from normflat.llm.bpe import read_vocabulary
 from normflat.llm.words import cached_table, library_table
 from normflat.session import materialize
 
-#: Most items and tokens that one task packs at once; more are packed in several groups.
-GROUP_ITEMS, GROUP_TOKENS = 200_000, 4_000_000
+#: Items that one task packs at once. An item is a row number and a length, some 20 bytes.
+TASK_ITEMS = 500_000
 #: Sequences that a task hands on at a time, as their members may carry ids.
 SLICE = 500
 
@@ -36,12 +37,12 @@ def cut_lengths(length: int, capacity: int) -> list[int]:
     return [rest] * (rest > 0) + [capacity] * full
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0, keep_ids: bool = True) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id`` and cut those over ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before
     it), ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit integers)
-    and, with ``keep_ids``, ``ids``. A null or empty text is one piece of one id.
+    and ``ids``. A null or empty text is one piece of one id.
     Repeated rows are packed each; further columns are ignored.
     """
     ship_package(docs.sparkSession)
@@ -67,14 +68,14 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
                 view = memoryview(ids).cast("B")
                 crc = [zlib.crc32(view[4 * a:4 * (a + n)]) for a, n in zip(begin.tolist(), length)]
                 columns = [batch.column(0).slice(first, last - first).take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()),
-                           pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())]
-                if keep_ids:  # the pieces of a text follow each other, so their ids are cut in place
-                    columns.append(pa.ListArray.from_arrays(pa.array(np.append(begin, len(ids)), pa.int32()), pa.array(ids.astype(np.int32))))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:len(columns)])
+                           pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
+                           # The pieces of a text follow each other, so their ids are cut in place.
+                           pa.ListArray.from_arrays(pa.array(np.append(begin, len(ids)), pa.int32()), pa.array(ids.astype(np.int32)))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids)
+        run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -127,46 +128,39 @@ def _pack_round(items: DataFrame, capacity: int, slack: int, level: int) -> Data
                  pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), part.flatten())], names=["sequence_id", "filled", "closed", "members"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label = (level << 56) | (TaskContext.get().partitionId() << 32)
-        held, rows, tokens = [], 0, 0
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                held.append(batch)
-                rows += batch.num_rows
-                tokens += int(batch.column(0).to_numpy().sum())
-                if rows >= GROUP_ITEMS or tokens >= GROUP_TOKENS:
-                    yield from pack(pa.Table.from_batches(held), label)
-                    label, held, rows, tokens = label + rows, [], 0, 0
-        if rows:
-            yield from pack(pa.Table.from_batches(held), label)
+        held = [batch for batch in batches if batch.num_rows]
+        if held:
+            yield from pack(pa.Table.from_batches(held), (level << 56) | (TaskContext.get().partitionId() << 32))
 
     members = items.schema["members"].dataType.simpleString()
     return items.select("filled", "members").mapInArrow(run, f"sequence_id long, filled long, closed boolean, members {members}")
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, slack: int = 4, fan_in: int = 8) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, slack: int = 4, fan_in: int = 8, task_items: int = TASK_ITEMS) -> DataFrame:
     """Put pieces into as few sequences of at most ``capacity`` as best-fit finds.
 
-    ``pieces`` needs a ``length`` from 1 to ``capacity``; its other columns are
-    carried along. Returns one row per sequence: ``sequence_id``, ``filled`` and
-    ``members``, the pieces in order. Sequences with at most ``slack`` free
-    places are closed at once; ``fan_in`` tasks' open ones meet in one task of the
-    next round. No pieces give no sequences.
+    ``pieces`` needs a ``length`` from 1 to ``capacity``; its other columns are carried
+    along and should be small, as ``task_items`` rows meet in one task. Returns one row
+    per sequence: ``sequence_id``, ``filled`` and ``members``, the pieces in order.
+    Sequences with at most ``slack`` free places, or without room for any other, are
+    closed at once; ``fan_in`` tasks' open ones meet in one task of the next round. No
+    pieces give no sequences.
     """
-    items = pieces.select(F.col("length").alias("filled"), F.array(F.struct(*pieces.columns)).alias("members"))
-    closed, level, tasks, before = [], 0, None, None
+    items = materialize(pieces.select(F.col("length").alias("filled"), F.array(F.struct(*pieces.columns)).alias("members")), "items")
+    closed, level, left = [], 0, items.count()
+    tasks = max(1, -(-left // task_items))
     while True:
-        done = materialize(_pack_round(items, capacity, slack, level), "packing")
+        done, before = materialize(_pack_round(items.repartition(tasks), capacity, slack, level), "packing"), left
         open_ = done.where(~F.col("closed"))
-        left, parts = open_.agg(F.count(F.lit(1)), F.count_distinct(F.shiftright("sequence_id", 32))).first()
-        stuck = before is not None and left > GROUP_ITEMS and left > 0.99 * before
-        if parts <= 1 or tasks == 1 or stuck:
+        least = open_.agg(F.min("filled")).first()[0]
+        room = ~F.col("closed") & (F.col("filled") <= capacity - (least or capacity))
+        left = done.where(room).count()
+        if tasks == 1 or not left or left == before:
             closed.append(done)
             break
-        closed.append(done.where("closed"))
-        tasks = max(-(-parts // fan_in), -(-left // GROUP_ITEMS))
-        items, before, level = open_.repartition(tasks), left, level + 1
+        closed.append(done.where(~room))
+        items, level = done.where(room), level + 1
+        tasks = max(1, min(-(-tasks // fan_in), tasks - 1), -(-left // task_items))
     out = closed[0]
     for more in closed[1:]:
         out = out.unionByName(more)
@@ -193,7 +187,24 @@ def packed_tokens(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> Dat
     return pieces.join(places, "_row").drop("_row")
 
 
+def with_digests(packed: DataFrame) -> DataFrame:
+    """Replace the ``ids`` of packed pieces by ``length`` and ``ids_crc32``, both taken from these ids."""
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *own, sequence, offset, ids = batch.columns
+            sizes = ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            ends = np.concatenate([[0], np.cumsum(sizes)]).tolist()
+            view = memoryview(np.ascontiguousarray(ids.flatten().to_numpy().astype("<u4"))).cast("B")
+            crc = [zlib.crc32(view[4 * a:4 * z]) for a, z in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([*own, pa.array(sizes), pa.array(crc, pa.int64()), sequence, offset], names=names)
+
+    kind = packed.schema["doc_id"].dataType.simpleString()
+    return packed.select("doc_id", "piece", "start", "sequence_id", "offset", "ids").mapInArrow(
+        run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each text of ``documents`` lies in sequences of 2048 tokens."""
-    pieces = token_pieces(read_documents(spark, folder), read_vocabulary(), keep_ids=False)
-    return placements(pack(materialize(pieces, "pieces")))
+    return with_digests(packed_tokens(read_documents(spark, folder), read_vocabulary()))

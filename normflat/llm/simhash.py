@@ -108,15 +108,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, most_bits: int = MOST
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of near duplicates.
+    """One document of each group of near duplicates: that with the smallest ``doc_id``.
 
-    Rows that repeat a ``doc_id`` are one document. Rows without a ``doc_id``
-    all stay.
+    Texts alone decide what a group is, so different texts that share a ``doc_id``, or
+    have none, are documents of their own. A row without a ``doc_id`` stays only if no
+    other of its group has one.
     """
-    groups = near_duplicate_groups(docs, width, most_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    named = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key.alias("text_key")).alias("doc_id"), "text")
+    prints = materialize(fingerprints(named, width).select("fingerprint", F.col("doc_id").alias("row")), "fingerprints")
+    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("row").alias("row")), "nodes")
+    roots = components(close_pairs(nodes.select("fingerprint", F.col("fingerprint").alias("node")), most_bits))
+    groups = nodes.join(roots, nodes["fingerprint"] == roots["node"], "left").groupBy(F.coalesce("component", "fingerprint")).agg(F.min("row").alias("row"))
+    kept = groups.select(F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_key"))
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col("doc_id").alias("_doc"), key.alias("_text"))
+    found = found.join(kept, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key")), "left_semi")
+    return found.dropDuplicates(["_doc", "_text"]).select("_row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normflat.llm.batches import id_range, read_documents, ship_package, text_chunks
+from normflat.llm.batches import read_documents, ship_package, text_chunks, with_id_range
 from normflat.llm.bpe import read_vocabulary
 from normflat.llm.words import cached_table, library_table
 from normflat.session import scratch_path
@@ -133,7 +133,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 0, r
             yield row()
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select("doc_id", "text", id_range(docs, parts).alias("_part")).repartitionById(parts, F.col("_part"))
+    ordered = with_id_range(docs.select("doc_id", "text"), parts).repartitionById(parts, F.col("_part"))
     ordered.select("doc_id", "text").sortWithinPartitions("doc_id").mapInArrow(run, f"part int, start long, doc_ids array<{kind}>, lengths array<long>, codes binary").write.parquet(path)
 
 

@@ -63,9 +63,16 @@ def test_near_duplicate_groups(odd_docs, no_docs):
     kept = simhash.keep_one_of_each(odd_docs.union(odd_docs.where("doc_id = 12")))
     assert sorted(r["doc_id"] for r in kept.where("doc_id IS NOT NULL").collect()) == sorted(set(root.values()))
     assert kept.where("doc_id IS NULL").count() == 1
+    assert simhash.keep_one_of_each(no_docs).count() == 0
     assert simhash.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_both_stay(spark):
+    rows = [(1, prose(1, 50), "a"), (1, prose(4, 60), "b"), (1, prose(1, 50), "a"), (None, prose(9, 70), "c"), (None, prose(1, 50), "a"), (7, prose(4, 60), "b")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, _key string"))
+    assert sorted((r["doc_id"] or 0, r["_key"]) for r in kept.collect()) == [(0, "c"), (1, "a"), (1, "b")]
+
+
 def test_close_fingerprints_are_all_found(spark):
     rng = random.Random(3)
     prints = set()
@@ -99,6 +106,14 @@ def test_fingerprints_of_edited_texts(odd_docs, no_docs):
     assert minhash.edit_fingerprints(no_docs).count() == 0
 
 
+def test_fingerprints_of_far_apart_ids(spark):
+    rows = [(k, prose(n, 20 + n)) for n, k in enumerate([(1 << 63) - 1, 5, 4, -(1 << 63), None])]
+    got = {r["doc_id"]: r for r in minhash.edit_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for (doc, text), (_, after) in zip(rows, rows[1:] + rows[:1]):
+        cut = len(text) // 3
+        assert got[doc]["edited_sha256"] == hashlib.sha256((text[:len(text) - cut] + after[:cut]).encode()).hexdigest()
+
+
 def test_likeness_follows_common_shingles():
     rng = random.Random(4)
     hasher = minhash.MinHasher()

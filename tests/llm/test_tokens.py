@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from normflat.llm import bpe, packing, token_codes
-from normflat.llm.batches import text_chunks
+from normflat.llm.batches import text_chunks, with_id_range
 from normflat.llm.words import library_table
 from normflat.session import scratch_path
 from tests.llm.conftest import ODD_TEXTS
@@ -88,7 +88,7 @@ def test_packing_places_every_token_once(odd_docs, no_docs, vocabulary, tokenize
 def test_open_sequences_meet_in_later_rounds(spark):
     lengths = [random.Random(k).randint(1, 100) for k in range(400)]
     pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long").repartition(40)
-    sequences = packing.pack(pieces, 100, fan_in=4).collect()
+    sequences = packing.pack(pieces, 100, fan_in=4, task_items=30).collect()
     assert sorted(m["doc_id"] for s in sequences for m in s["members"]) == list(range(400))
     assert all(s["filled"] == sum(m["length"] for m in s["members"]) <= 100 for s in sequences)
     assert len(sequences) <= 1.1 * sum(lengths) / 100
@@ -139,3 +139,25 @@ def test_packed_tokens_carry_their_own_ids(odd_docs, no_docs, vocabulary, tokeni
         ends[r["sequence_id"]] = r["offset"] + r["length"]
     assert max(ends.values()) <= 100
     assert packing.packed_tokens(no_docs, vocabulary).count() == 0
+
+
+@pytest.mark.parametrize("by_length", [False, True])
+def test_packing_in_parts_is_close_to_one_best_fit(spark, by_length):
+    rng = random.Random(7)
+    lengths = [min(2048, int(rng.paretovariate(1.1) * 60)) for _ in range(6000)]
+    pieces = spark.createDataFrame([(n,) for n in (sorted(lengths) if by_length else lengths)], "length long").repartitionByRange(40, "length")
+    best = packing.best_fit(np.array(lengths), 2048).max() + 1
+    assert packing.pack(pieces).count() == best
+    assert packing.pack(pieces, task_items=700).count() <= 1.01 * best
+    assert packing.pack(spark.range(500).select(F.lit(60).cast("long").alias("length")), 100, task_items=20).count() == 500
+
+
+def test_token_file_of_far_apart_ids(spark, vocabulary):
+    ids = [-(1 << 63), (1 << 63) - 1, *range(5000)]
+    docs = spark.createDataFrame([(k, "a b") for k in ids], "doc_id long, text string")
+    sizes = [r["count"] for r in with_id_range(docs, 8).groupBy("_part").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * len(ids) / 8
+    path = scratch_path(spark, "tokens-test")
+    token_codes.write_tokens(docs, vocabulary, path)
+    got = sorted((r["start"], r["doc_id"]) for r in token_codes.read_token_digests(spark, path).collect())
+    assert [k for _, k in got] == sorted(ids)
