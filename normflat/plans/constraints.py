@@ -62,6 +62,9 @@ TEXT_LIMITS = {
     ("Country", "iso3"): 3,
 }
 
+# The flat report's text limits in code points; all of its columns are required.
+FLAT_LIMITS = {"brand": 80, "ceo": 120, "country": 80, "foundation": 10, "ev": 1}
+
 
 def row_key(cols: list[str]) -> Column:
     """Key text: decimal values joined by '|', null parts as empty text."""

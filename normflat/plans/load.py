@@ -175,19 +175,19 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], value: str) -> Dat
 
 
 def denormalize_to_flat(store: Store, batch_id: str) -> DataFrame:
-    """Append the flat report of the whole store to the flat table; returns the appended rows."""
+    """Append the flat report of the whole store to the flat table; returns the rows this call appended."""
     store.ensure_tables()
     flat = D.denormalize(store.tables())
     store.append(FLAT_TABLE, flat, batch_id)
-    return store.read_batch(FLAT_TABLE, batch_id)
+    return store.read_last(FLAT_TABLE)
 
 
 def daily_refresh(store: Store, sheet: DataFrame, day: str, country_seed: DataFrame,
                   engine_seed: DataFrame) -> DataFrame:
     """Load the workbooks dropped on ``day``, then append the flat report of the whole store.
 
-    Returns the rows this run appended. A repeated run with the same workbooks
-    finishes what is missing and appends nothing twice.
+    Returns the flat rows that this run appended. A repeated run with the same
+    workbooks loads nothing twice, but appends the whole flat report once more.
     """
     batch = sheet.where(F.col("src_file").contains(f"intake/{day}/"))
     normalize_batch(store, batch, country_seed, engine_seed)

@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normflat.functions.columns import code_points
-from normflat.plans.constraints import _VIEWS, CHILD_TABLES, PRIMARY_KEYS, REFERENCES, REQUIRED, TEXT_LIMITS
+from normflat.plans.constraints import _VIEWS, CHILD_TABLES, FLAT_LIMITS, PRIMARY_KEYS, REFERENCES, REQUIRED, TEXT_LIMITS
+from normflat.plans.denormalize import FLAT_REPORT_SQL, denormalize
 from normflat.session import materialize
+from normflat.sources.store import FLAT_TABLE, Store
+from normflat.sources.tables import FLAT
 
 #: Parents come first, as a quarantined company takes its child rows along.
 TABLES = ["Company", *CHILD_TABLES]
@@ -67,6 +70,49 @@ def enforce_constraints(tables: dict[str, DataFrame], path: str) -> DataFrame:
         counts, "table_name string, stored_rows bigint, copies_dropped bigint, quarantined_rows bigint, kept_rows bigint")
 
 
+REFUSED_TABLE = "FlatRefused"
+
+
+def broken_flat_rules() -> Column:
+    """The constraints that a flat row breaks, as ``(column_name, rule)`` pairs."""
+    def rule(column: str, name: str, broken: Column) -> Column:
+        return F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(name).alias("rule")))
+
+    found = [rule(c, "not_null", F.col(c).isNull()) for c in FLAT.names]
+    found += [rule(c, "too_long", code_points(c) > limit) for c, limit in FLAT_LIMITS.items()]
+    return F.array_compact(F.array(*found))
+
+
+def append_checked_flat(store: Store, batch_id: str) -> DataFrame:
+    """Append the rows of the flat report that keep its constraints; set the others aside.
+
+    Refused rows go, unchanged, with their ``company_id`` and ``broken`` constraints to
+    the store's table of refused rows. Returns ``company_id``, ``column_name``, ``rule``
+    and ``refused_rows``. A batch that was stopped and is run again appends each row once.
+    """
+    store.ensure_tables()
+    judged = materialize(denormalize(store.tables(), keep_id=True).withColumn("broken", broken_flat_rules()), "judged-flat")
+    good = F.size("broken") == 0
+    if not store.batch_done(FLAT_TABLE, batch_id):
+        store.append(FLAT_TABLE, judged.where(good).drop("company_id", "broken"), batch_id)
+    if not store.batch_done(REFUSED_TABLE, batch_id):
+        store.append(REFUSED_TABLE, judged.where(~good), batch_id)
+    refused = store.read_batch(REFUSED_TABLE, batch_id).select("company_id", F.explode("broken").alias("b"))
+    return refused.groupBy("company_id", F.col("b.column_name").alias("column_name"), F.col("b.rule").alias("rule")).agg(
+        F.count(F.lit(1)).alias("refused_rows"))
+
+
+def _checked_flat_sql() -> str:
+    flat = FLAT_REPORT_SQL.replace("SELECT c.brand, m.models", "SELECT c.id AS company_id, c.brand, m.models")
+    rules = [(c, "not_null", f"{c} IS NULL") for c in FLAT.names] + [(c, "too_long", f"length({c}) > {n}") for c, n in FLAT_LIMITS.items()]
+    return " UNION ALL ".join(f"SELECT company_id, '{c}' AS column_name, '{r}' AS rule, COUNT(*) AS refused_rows FROM ({flat}) "
+                              f"WHERE {broken} GROUP BY company_id" for c, r, broken in rules)
+
+
+# Reference SQL: refused rows by company and broken constraint.
+CHECKED_FLAT_APPEND_SQL = _checked_flat_sql()
+
+
 def _kept_sql(name: str) -> str:
     key = ", ".join(PRIMARY_KEYS[name])
     rules = ["same_key = 1", *[f"{c} IS NOT NULL" for c in REQUIRED[name]]]

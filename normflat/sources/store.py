@@ -158,6 +158,23 @@ class Store:
         """Rows that one batch added to ``table``."""
         return self._read_commits(table, [c for c in self.commits(table) if c.batch_id == batch_id])
 
+    def read_before(self, table: str, batch_id: str) -> DataFrame:
+        """Rows of all other batches of ``table``."""
+        return self._read_commits(table, [c for c in self.commits(table) if c.batch_id != batch_id])
+
+    def read_last(self, table: str) -> DataFrame:
+        """Rows of the newest commit of ``table``."""
+        return self._read_commits(table, self.commits(table)[-1:])
+
+    def read_commit(self, commit: Commit) -> DataFrame:
+        """Rows of one commit."""
+        return self._read_commits(commit.table_name, [commit])
+
+    def refer(self, other: Store, commit: Commit) -> None:
+        """Make a commit of another store one of this store, without copying its files."""
+        self._log(commit.table_name, commit.commit_id, commit.batch_id, commit.rows, commit.parts, commit.covers,
+                  other.commit_path(commit.table_name, commit), commit.max_id)
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in NORMALIZED}
 
@@ -255,7 +272,7 @@ class Store:
         for c in self.commits(table):
             for p in c.covers or []:
                 latest[p] = c
-        paths = [f"{self.table_path(table)}/commit={c.commit_id}/part={p}"
+        paths = [f"{self.commit_path(table, c)}/part={p}"
                  for p, c in sorted(latest.items()) if c.parts and p in c.parts]
         if not paths:
             return self.empty(table)
