@@ -96,20 +96,3 @@ def exclusive_running_sums(df: DataFrame, order_cols: list[str], sums: dict[str,
     joined = local.join(F.broadcast(range_offsets), "_range")
     return joined.select(*order_cols, *[(F.col(f"_ro_{k}") + F.col(f"_lo_{k}")).alias(f"{prefix}{k}")
                                         for k in sums])
-
-
-def expand_copies(df: DataFrame, copies: str, out: str = "copy", chunk: int = 4096) -> DataFrame:
-    """Turn one row with ``copies`` = n into n rows with ``out`` = 0..n-1.
-
-    A hot row (one repeated a third of all times) is first cut into chunks of
-    ``chunk`` copies that are spread over tasks, so no task emits the whole
-    group.
-    """
-    n = F.col(copies)
-    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk).cast("bigint"))))
-    big = chunks.where(n > chunk).repartition("_chunk", *[c for c in df.columns if c in ("src_file", "src_row")])
-    small = chunks.where(n <= chunk)
-    both = small.unionByName(big)
-    first = F.col("_chunk") * F.lit(chunk).cast("bigint")
-    last = F.least(n.cast("bigint"), first + chunk) - 1
-    return both.withColumn(out, F.explode(F.sequence(first, last))).drop("_chunk")

@@ -2,15 +2,14 @@
 
 The plan of a load:
 
-1. drop blank rows and collapse exact copies into one row with a count
-   (a map-side pre-aggregation, so a row copied many times costs little);
-2. parse and validate every row (``plans.sheet.annotate``) once, writing
-   the result, then drop every workbook that has a violation, so a workbook
-   loads all or nothing;
-3. number the accepted rows and their child items with dense keys that
-   continue from the store's maxima (``operators.keys``);
-4. expand copies back and generate the Company, Model, Founder, Headquarter,
-   EngineType and OperatingIncome rows.
+1. parse and validate every non-blank row (``plans.sheet.annotate``) once,
+   writing the result, then drop every workbook that has a violation, so a
+   workbook loads all or nothing;
+2. number the accepted rows and their child items with dense keys that
+   continue from the store's maxima (``operators.keys``). This is the only
+   time that whole rows are shuffled. Copies of a row are rows like others;
+3. generate the Company, Model, Founder, Headquarter, EngineType and
+   OperatingIncome rows, each from one scan of the keyed rows.
 
 The views of single generators (``explode_models`` and friends) key every
 non-blank row and need no validation: ``numbered_rows`` parses and shuffles only
@@ -24,11 +23,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normflat.operators.keys import expand_copies, running_offsets
-from normflat.plans.sheet import _BLANK_SQL, VALIDATE_BATCH_SQL, annotate, non_blank, parse_wide_rows
+from normflat.operators.keys import running_offsets
+from normflat.operators.lookups import bounded_broadcast
+from normflat.plans.sheet import _BLANK_SQL, VALIDATE_BATCH_SQL, annotate, parse_wide_rows
 from normflat.plans.sql_parts import DATE_TEXT_SQL, INT_FIELD_RE, STRIP_CHARS_SQL
 from normflat.session import materialize
-from normflat.sources.tables import MAKER_SHEET
 
 CHILD_KEYED = ["Company", "Model", "Founder", "Headquarter"]
 
@@ -47,46 +46,35 @@ def _size0(c: str) -> Column:
     return F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.size(c))
 
 
-def collapse_copies(sheet: DataFrame) -> DataFrame:
-    """Non-blank rows, one per distinct row, with ``_copies`` = its number of occurrences."""
-    cols = [f.name for f in MAKER_SHEET.fields if f.name in sheet.columns]
-    return non_blank(sheet).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-
-
 def keyed_rows(sheet: DataFrame, country: DataFrame, engine: DataFrame, keys: NextKeys) -> DataFrame:
-    """Distinct parsed rows of faultless workbooks with the first key of each table they feed.
+    """Parsed rows of faultless workbooks with the first key of each table they feed.
 
-    Columns: the parsed record, ``country_id``, ``hq_country_id``,
-    ``engine_ids``, ``violations``, ``_copies`` and ``company_base``,
-    ``model_base``, ``founder_base``, ``hq_base``: the ids of the first copy's
-    company and of its first child item of each kind.
+    Columns: the parsed record, ``country_id``, ``hq_country_id``, ``engine_ids``,
+    ``violations``, ``company_id`` and ``model_base``, ``founder_base``, ``hq_base``: the
+    ids of the row's first child item of each kind.
     """
     # Parsing and validation are the CPU-heavy part; they run once and are
     # written, so the rejection list, the key offsets and the rows all scan
     # the written result instead of parsing the sheet again.
-    a = materialize(annotate(collapse_copies(sheet), country, engine, keep=["_copies"]), "parsed")
+    a = materialize(annotate(sheet, country, engine).withColumn("_part", F.spark_partition_id()), "parsed")
     bad = a.where(F.size("violations") > 0).select("src_file").distinct()
-    a = a.join(bad, "src_file", "left_anti")
-    n = F.col("_copies")
-    weights = {
-        "_pre_company": n,
-        "_pre_model": n * _size0("models"),
-        "_pre_founder": n * _size0("founders"),
-        "_pre_hq": n * F.when(F.col("hq_country").isNotNull(), 1).otherwise(0),
-    }
-    k = running_offsets(a, ["src_file"], "src_row", weights)
-    return k.withColumns({
-        "company_base": F.col("_pre_company") + F.lit(keys.company),
-        "model_base": F.col("_pre_model") + F.lit(keys.model),
-        "founder_base": F.col("_pre_founder") + F.lit(keys.founder),
-        "hq_base": F.col("_pre_hq") + F.lit(keys.headquarter),
-    }).drop(*weights)
+    a = a.join(bounded_broadcast(bad), "src_file", "left_anti")
+    first = _first_ids(keys, ["models", "founders", "hq_country"])
+    # Copies of a row are told apart by the part they were read in, so very many of them are no task of their own.
+    k = running_offsets(a, ["src_file", "src_row"], "_part", {name: size for name, (size, _) in first.items()}, bucket_size=1)
+    return k.withColumns({name: F.col(name) + F.lit(start) for name, (_, start) in first.items()}).drop("_part")
 
 
-def expanded(keyed: DataFrame) -> DataFrame:
-    """One row per loaded sheet row (copies expanded) with its ``company_id``."""
-    e = expand_copies(keyed, "_copies", "_copy")
-    return e.withColumn("company_id", F.col("company_base") + F.col("_copy"))
+def _first_ids(keys: NextKeys, cells: list[str]) -> dict[str, tuple[Column, int]]:
+    """For each id that a row takes: how many it takes, and the first free one."""
+    first = {"company_id": (F.lit(1), keys.company)}
+    if "models" in cells:
+        first["model_base"] = (_size0("models"), keys.model)
+    if "founders" in cells:
+        first["founder_base"] = (_size0("founders"), keys.founder)
+    if "hq_country" in cells:
+        first["hq_base"] = (F.when(F.col("hq_country").isNotNull(), 1).otherwise(0), keys.headquarter)
+    return first
 
 
 def numbered_rows(sheet: DataFrame, keys: NextKeys, cells: list[str]) -> DataFrame:
@@ -94,22 +82,12 @@ def numbered_rows(sheet: DataFrame, keys: NextKeys, cells: list[str]) -> DataFra
 
     No workbook is rejected. Copies of a row take consecutive keys. Lists whose
     items have ids of their own come with the id of their first item, as in
-    :func:`expanded`.
+    :func:`keyed_rows`.
     """
     rows = parse_wide_rows(sheet).select("src_file", "src_row", *cells)
-    first = {"company_id": (F.lit(1), keys.company)}
-    if "models" in cells:
-        first["model_base"] = (_size0("models"), keys.model)
-    if "founders" in cells:
-        first["founder_base"] = (_size0("founders"), keys.founder)
-    if "hq_country" in cells:
-        first["hq_base"] = (F.when(F.col("hq_country").isNotNull(), 1).otherwise(0), keys.headquarter)
+    first = _first_ids(keys, cells)
     k = running_offsets(rows, ["src_file"], "src_row", {name: size for name, (size, _) in first.items()})
-    return k.withColumns({name: F.col(name) + F.lit(start) for name, (_, start) in first.items()} | {"_copy": F.lit(0)})
-
-
-def _child_id(base: str, list_col: str) -> Column:
-    return F.col(base) + F.col("_copy") * _size0(list_col) + F.col("pos")
+    return k.withColumns({name: F.col(name) + F.lit(start) for name, (_, start) in first.items()})
 
 
 def company_rows(e: DataFrame) -> DataFrame:
@@ -120,22 +98,22 @@ def company_rows(e: DataFrame) -> DataFrame:
 
 
 def model_rows(e: DataFrame, with_pos: bool = False) -> DataFrame:
-    x = e.select("company_id", "_copy", "model_base", "models",
+    x = e.select("company_id", "model_base", "models",
                  F.posexplode("models").alias("pos", "name"))
-    cols = [_child_id("model_base", "models").alias("id"), "company_id", "name"]
+    cols = [(F.col("model_base") + F.col("pos")).alias("id"), "company_id", "name"]
     return x.select(*cols, "pos") if with_pos else x.select(*cols)
 
 
 def founder_rows(e: DataFrame, with_pos: bool = False) -> DataFrame:
-    x = e.select("company_id", "_copy", "founder_base", "founders",
+    x = e.select("company_id", "founder_base", "founders",
                  F.posexplode("founders").alias("pos", "full_name"))
-    cols = [_child_id("founder_base", "founders").alias("id"), "company_id", "full_name"]
+    cols = [(F.col("founder_base") + F.col("pos")).alias("id"), "company_id", "full_name"]
     return x.select(*cols, "pos") if with_pos else x.select(*cols)
 
 
 def headquarter_rows(e: DataFrame) -> DataFrame:
     return e.where(F.col("hq_country").isNotNull()).select(
-        (F.col("hq_base") + F.col("_copy")).alias("id"), "company_id",
+        F.col("hq_base").alias("id"), "company_id",
         F.col("hq_country_id").cast("int").alias("country_id"), F.col("hq_city").alias("city"),
     )
 
@@ -154,14 +132,13 @@ def income_rows(e: DataFrame, with_pos: bool = False) -> DataFrame:
 
 def normalized_tables(keyed: DataFrame) -> dict[str, DataFrame]:
     """The six generated tables of a keyed batch, in load order (parents first)."""
-    e = expanded(keyed)
     return {
-        "Company": company_rows(e),
-        "OperatingIncome": income_rows(e),
-        "Model": model_rows(e),
-        "Founder": founder_rows(e),
-        "Headquarter": headquarter_rows(e),
-        "EngineType": engine_type_rows(e),
+        "Company": company_rows(keyed),
+        "OperatingIncome": income_rows(keyed),
+        "Model": model_rows(keyed),
+        "Founder": founder_rows(keyed),
+        "Headquarter": headquarter_rows(keyed),
+        "EngineType": engine_type_rows(keyed),
     }
 
 

@@ -45,9 +45,7 @@ def salvage_rejected(store: Store, sheet: DataFrame, country_seed: DataFrame, en
         store.append(SET_ASIDE_TABLE, judged.where(faulty).select("_cells.*", "violations"), second)
 
     keyed = store.read_batch(L.KEYED_TABLE, second).groupBy("src_file").agg(
-        F.sum("_copies").alias("loaded_rows"), F.min("company_base").alias("first_id"),
-        F.max(F.col("company_base") + F.col("_copies") - 1).alias("last_id"))
+        F.count(F.lit(1)).alias("loaded_rows"), F.min("company_id").alias("first_id"), F.max("company_id").alias("last_id"))
     aside = store.read_batch(SET_ASIDE_TABLE, second).groupBy("src_file").agg(F.count(F.lit(1)).alias("set_aside_rows"))
     return aside.join(keyed, "src_file", "left").select(
-        "src_file", F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"), "set_aside_rows",
-        F.col("first_id").cast("bigint"), F.col("last_id").cast("bigint"))
+        "src_file", F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"), "set_aside_rows", "first_id", "last_id")

@@ -6,17 +6,20 @@ import random
 
 from pyspark.sql import functions as F
 
-from normflat.operators.keys import expand_copies
+from normflat.operators.keys import running_offsets
 from normflat.operators.ordered_agg import ordered_string_agg
 from normflat.operators.rank import rank_desc
 
 
-def test_expand_copies_spreads_a_hot_row(spark):
-    df = spark.createDataFrame([("a.xlsx", 5, 10_000), ("a.xlsx", 6, 3), ("b.xlsx", 5, 1)],
-                               "src_file string, src_row bigint, n bigint")
-    out = expand_copies(df, "n", "copy", chunk=1000)
-    got = sorted((r["src_file"], r["src_row"], r["copy"]) for r in out.collect())
-    want = sorted([("a.xlsx", 5, i) for i in range(10_000)] + [("a.xlsx", 6, i) for i in range(3)] + [("b.xlsx", 5, 0)])
+def test_copies_of_a_hot_row_are_numbered_in_many_groups(spark):
+    rows = [("a.xlsx", 5, k % 16, 3) for k in range(10_000)] + [("a.xlsx", 6, 0, 2), ("b.xlsx", 5, 7, 1), ("b.xlsx", 5, 7, 1)]
+    df = spark.createDataFrame(rows, "src_file string, src_row bigint, part int, n bigint").repartition(5)
+    out = running_offsets(df, ["src_file", "src_row"], "part", {"id": F.lit(1), "child": F.col("n")}, bucket_size=1)
+    got = sorted((r["id"], r["child"], r["src_file"], r["src_row"]) for r in out.collect())
+    want, child = [], 0
+    for k, (file, row, _, n) in enumerate(sorted(rows)):
+        want.append((k, child, file, row))
+        child += n
     assert got == want
 
 
