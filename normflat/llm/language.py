@@ -38,7 +38,7 @@ class Grams:
 
     def __init__(self):
         lower = [chr(c).lower() for c in range(0x10000)]
-        self._letters = np.array([ord(x) if len(x) == 1 and x.isalpha() else _BLANK for x in lower], np.uint32)
+        self._letters = np.array([ord(x[0]) if x[0].isalpha() else _BLANK for x in lower], np.uint32)
 
     def _fold(self, points: np.ndarray) -> np.ndarray:
         folded = self._letters[np.minimum(points, 0xFFFF)]

@@ -4,7 +4,7 @@ Rows lie in blocks. How many rows each block sends to each shard is drawn first,
 from the hypergeometric distribution that a uniform permutation of all rows
 implies. Then each block permutes its own rows and cuts them by these counts, and
 each shard permutes what it receives. Every step is bounded per task, shard sizes
-differ by one row at most, and the result depends on the rows and the seed only.
+differ by one row at most, and a written table gives the same result for the same seed.
 """
 
 from __future__ import annotations
@@ -73,13 +73,14 @@ def _small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFram
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
-    All columns stay, and columns of these two names are replaced. Equal rows
-    are interchangeable. An empty table stays empty.
+    All columns stay, and columns of these two names are replaced. Rows are numbered
+    as they are first written, and only the numbers are permuted, so copies of a row
+    spread like any other rows. The rows themselves move once, to their places. An
+    empty table stays empty.
     """
     rows = rows.drop("shard", "slot")
-    names = rows.columns
-    hashes = [F.xxhash64(F.lit(seed * 3 + k), *[F.col(f"`{c}`") for c in names]) for k in range(3)]
-    rows = materialize(rows.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), *[h.alias(f"h{k}") for k, h in enumerate(hashes)]), "rows")
+    whole = materialize(rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), F.monotonically_increasing_id().alias("number")), "rows")
+    rows = whole.select("number", *[F.xxhash64(F.lit(seed * 3 + k), "number").alias(f"h{k}") for k in range(3)])
     total = rows.count()
     blocks = max(1, -(-total // block_rows))
     rows = rows.withColumn("block", F.pmod("h0", F.lit(blocks)))
@@ -92,14 +93,15 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows:
     sent = rows.withColumn("place", place).join(F.broadcast(cuts), "block")
     shard = F.size(F.filter("ends", lambda end: end < F.col("place")))
     pieces = max(1, -(-total // shards // block_rows))
-    sent = materialize(sent.select("row", "h1", "h2", shard.alias("shard"), F.pmod(F.xxhash64("h2"), F.lit(pieces)).alias("piece")), "sent")
+    sent = materialize(sent.select("number", "h1", "h2", shard.alias("shard"), F.pmod(F.xxhash64("h2"), F.lit(pieces)).alias("piece")), "sent")
     # The second permutation orders a shard by piece, and each piece by hash.
     counts = sent.groupBy("shard", "piece").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
     counts = counts.select("shard", "piece", before.alias("before"))
     slot = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("h2", "h1")) - 1
     placed = sent.withColumn("slot", slot).join(F.broadcast(counts), ["shard", "piece"])
-    return placed.select("row.*", "shard", (F.col("slot") + F.col("before")).cast("long").alias("slot"))
+    placed = placed.select("number", "shard", (F.col("slot") + F.col("before")).cast("long").alias("slot"))
+    return whole.join(placed, "number").select("row.*", "shard", "slot")
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0) -> None:
@@ -110,8 +112,7 @@ def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0) -> None
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
     """The shard and slot of each row of ``documents``, in shards of equal row counts."""
+    placed = shuffle_into_shards(read_documents(spark, folder), shards)
     text = F.coalesce("text", F.lit(""))
-    rows = read_documents(spark, folder).select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    placed = shuffle_into_shards(rows, shards)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return placed.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

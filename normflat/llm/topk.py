@@ -31,11 +31,13 @@ _HIT = "query_id long, vec_id long, score long"
 def scaled_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and the whole-number vector ``v`` = floor(scale * x) of usable rows.
 
-    Vectors that are null, or hold a null or non-finite component, are left out.
+    Vectors that are null, or hold a null or non-finite component, are left out. Of rows
+    that share a ``vec_id``, the one with the least vector stays.
     """
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(~bad)
-    return rows.select(F.col("vec_id").cast("long"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v"))
+    rows = rows.select(F.col("vec_id").cast("long"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v"))
+    return rows.groupBy("vec_id").agg(F.min("v").alias("v"))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:

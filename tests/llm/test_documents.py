@@ -25,10 +25,12 @@ def test_language_on_held_out_documents(spark):
     assert sum(r["lang"] == r["lang_pred"] for r in found) >= 0.98 * len(found)
 
 
-def test_language_of_odd_texts(odd_docs, no_docs):
+def test_language_of_odd_texts(spark, odd_docs, no_docs):
     model = language.train(odd_docs)
     rows = language.identify(odd_docs.withColumnRenamed("source", "score"), model).collect()
     assert all((r["lang_pred"] == "und") == (not re.search(r"[^\W\d_]", r["text"] or "")) for r in rows)
+    odd = spark.createDataFrame([(1, "\u0130"), (2, "\u0131"), (3, "7")], "doc_id long, text string")
+    assert [r["lang_pred"] == "und" for r in language.identify(odd, model).orderBy("doc_id").collect()] == [False, False, True]
     assert language.identify(no_docs, language.train(no_docs)).count() == 0
     assert {r["lang_pred"] for r in language.identify(odd_docs, language.train(no_docs)).collect()} == {"und"}
     assert language.keep_identified(odd_docs).columns == odd_docs.columns
@@ -212,6 +214,16 @@ def test_shards_are_exact_and_complete(spark, odd_docs, no_docs):
     assert shards.shuffle_into_shards(no_docs, 4).count() == 0
 
 
+def test_copies_of_a_row_spread_like_other_rows(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") < 2000, 0).otherwise(F.col("id")).alias("id"))
+    got = shards.shuffle_into_shards(rows, 4, block_rows=3000).where("id = 0").collect()
+    by = defaultdict(list)
+    for r in got:
+        by[r["shard"]].append(r["slot"])
+    assert len(got) == 2000 and all(400 < len(s) < 600 for s in by.values())
+    assert all(sum(b - a == 1 for a, b in zip(sorted(s), sorted(s)[1:])) < 0.25 * len(s) for s in by.values())
+
+
 def test_hypergeometric_draws():
     rng = random.Random(9)
     draws = Counter(shards.draw_hypergeometric(30, 50, 20, rng) for _ in range(20_000))

@@ -19,6 +19,7 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     rows = [(k, (centres[k % 6] * 2 + rng.normal(size=8) * 0.1).astype("f4").tolist()) for k in range(900)]
     rows += [(k, rows[5][1]) for k in range(900, 1100)]  # one vector many times, so scores tie
     rows += [(1200, None), (1300, [math.nan] * 8), (1400, [None] * 8), (1500, [math.inf] * 8), (1600, [1.0, 2.0])]
+    rows += [rows[100], rows[100], rows[7]]  # repeated rows are one vector
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
     vectors = topk.scaled_vectors(table)
     got = sorted(tuple(r) for r in topk.top_k(vectors, vectors.where("vec_id % 100 = 0")).collect())
@@ -52,6 +53,8 @@ def test_archive_gives_back_every_record(spark):
     for r in archive.read_records(spark, path).collect():
         head, _, block = bytes(r["record"]).partition(b"\r\n\r\n")
         body = b"" if r["record_id"] in (3, 7) else (payloads[r["record_id"]] or "").encode()
+        assert bytes(r["payload"]) == (payloads[r["record_id"]] or "").encode()
+        assert (b"WARC-Profile: " in head) == (r["record_id"] in (3, 7)) and b"\r\nWARC-Date: 2" in head
         assert block == body + b"\r\n\r\n" and f"Content-Length: {len(body)}".encode() in head and b"\r\nX: 1" not in head
 
 
@@ -59,3 +62,11 @@ def test_empty_archive(spark):
     path = scratch_path(spark, "archive-test")
     archive.write_archive(spark.createDataFrame([], "record_id long, uri string, payload binary"), path)
     assert archive.read_digests(spark, path).count() == 0 == archive.read_records(spark, path).where(F.lit(True)).count()
+
+
+def test_a_payload_of_many_records_is_read_back_for_each(spark):
+    rows = spark.range(3000).select(F.col("id").alias("record_id"), F.lit("http://example.com").alias("uri"), F.when(F.col("id") % 10 > 0, F.lit("p" * 200)).otherwise(F.repeat(F.lit("q"), (F.col("id") % 900).cast("int"))).cast("binary").alias("payload"))
+    path = scratch_path(spark, "archive-test")
+    archive.write_archive(rows, path)
+    got = archive.read_digests(spark, path)
+    assert got.count() == 3000 == got.join(rows, "record_id").where("payload_digest = sha2(payload, 256) AND payload_bytes = octet_length(payload)").count()
