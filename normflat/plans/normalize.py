@@ -130,6 +130,16 @@ def income_rows(e: DataFrame, with_pos: bool = False) -> DataFrame:
     return x.select(*cols, "line") if with_pos else x.select(*cols)
 
 
+def rows_by_workbook(keyed: DataFrame) -> DataFrame:
+    """How many rows of each table the workbooks of a keyed batch give."""
+    def total(size: Column, name: str) -> Column:
+        return F.sum(size).cast("bigint").alias(name)
+
+    return keyed.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("companies"), total(_size0("models"), "models"), total(_size0("founders"), "founders"),
+        F.count("hq_country").alias("headquarters"), total(_size0("engine_ids"), "engine_links"), total(_size0("operating_income"), "incomes"))
+
+
 def normalized_tables(keyed: DataFrame) -> dict[str, DataFrame]:
     """The six generated tables of a keyed batch, in load order (parents first)."""
     return {

@@ -158,6 +158,10 @@ class Store:
         """Rows that one batch added to ``table``."""
         return self._read_commits(table, [c for c in self.commits(table) if c.batch_id == batch_id])
 
+    def read_batches(self, table: str, batch_ids: set[str]) -> DataFrame:
+        """Rows that any of these batches added to ``table``."""
+        return self._read_commits(table, [c for c in self.commits(table) if c.batch_id in batch_ids])
+
     def read_before(self, table: str, batch_id: str) -> DataFrame:
         """Rows of all other batches of ``table``."""
         return self._read_commits(table, [c for c in self.commits(table) if c.batch_id != batch_id])

@@ -22,6 +22,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import batched
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -153,12 +154,15 @@ def decode_workbook(content: bytes, first_row: int = 5, width: int = 10,
     sheet_path, date1904 = _active_sheet(z)
     shared = _shared_strings(z)
     date_styles = _date_styles(z)
-    for _, elem in ET.iterparse(z.open(sheet_path), events=("end",)):
-        if elem.tag != _q("row"):
+    rows = None
+    for event, elem in ET.iterparse(z.open(sheet_path), events=("start", "end")):
+        if elem.tag == _q("sheetData"):
+            rows = elem
+        if event == "start" or elem.tag != _q("row"):
             continue
+        rows.clear()  # forgets the rows before; this one is still held by ``elem``
         r = int(elem.get("r"))
         if r < first_row:
-            elem.clear()
             continue
         cells: list = [None] * width
         date = None
@@ -194,12 +198,15 @@ def decode_workbook(content: bytes, first_row: int = 5, width: int = 10,
                 else:
                     value = vt
             cells[col] = value
-        elem.clear()
         if date is None and all(x is None for x in cells):
             continue
         yield r, cells, date
 
 
+#: Rows of a workbook that are handed on at once, while the rest is still being parsed.
+BATCH_ROWS = 5000
+
+
 def _strip_scheme(p: str) -> str:
     return re.sub(r"^file:(//)?", "", p)
 
@@ -208,21 +215,16 @@ def _decoder(root: str, first_row: int):
     root_path = _strip_scheme(root).rstrip("/")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = SHEET_SCAN.names
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
             for path, content in zip(paths, contents):
                 full = _strip_scheme(path)
                 rel = full[len(root_path) + 1:] if full.startswith(root_path + "/") else full
-                cols = {n: [] for n in names}
-                for r, cells, date in decode_workbook(content, first_row):
-                    cols["src_file"].append(rel)
-                    cols["src_row"].append(r)
-                    for i, c in enumerate(SHEET_CELLS):
-                        cols[c].append(cells[i])
-                    cols["foundation_date"].append(date)
-                yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+                for rows in batched(decode_workbook(content, first_row), BATCH_ROWS):
+                    cols = {"src_file": [rel] * len(rows), "src_row": [r for r, _, _ in rows], "foundation_date": [date for _, _, date in rows]}
+                    cols |= {c: [cells[i] for _, cells, _ in rows] for i, c in enumerate(SHEET_CELLS)}
+                    yield pa.RecordBatch.from_pydict({n: cols[n] for n in SHEET_SCAN.names}, schema=_ARROW_SCHEMA)
 
     return decode
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import zipfile
 
-from normflat.sources.xlsx import decode_workbook, read_workbooks
+import pyarrow as pa
+
+from normflat.sources.xlsx import _decoder, decode_workbook, read_workbooks
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 REL = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -83,3 +85,13 @@ def test_scan_many_workbooks(spark, tmp_path):
         ("intake/2024-05-14/b.xlsx", 5, "Aster", dt.date(1927, 5, 18)),
         ("intake/2024-05-14/b.xlsx", 7, "Borealis", None),
     ]
+
+
+def test_a_large_workbook_comes_in_several_batches(tmp_path):
+    rows = "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c></row>' for r in range(1, 12_006))
+    build(tmp_path / "large.xlsx", rows, [])
+    files = pa.RecordBatch.from_pydict({"path": ["/in/large.xlsx"], "content": [(tmp_path / "large.xlsx").read_bytes()]})
+    batches = list(_decoder("/in", 5)(iter([files])))
+    assert [b.num_rows for b in batches] == [5000, 5000, 2001]
+    assert [r for b in batches for r in b.column("src_row").to_pylist()] == list(range(5, 12_006))
+    assert batches[2].column("brand")[0].as_py() == "10005" and batches[2].column("src_file")[0].as_py() == "large.xlsx"
