@@ -16,14 +16,15 @@ from normflat.operators.lookups import encode_lookup, strict_lookup
 from normflat.plans import constraints as K
 from normflat.plans import denormalize as D
 from normflat.plans import estimates as E
+from normflat.plans import export
 from normflat.plans import footprint as FP
 from normflat.plans import intake as I
 from normflat.plans import normalize as N
 from normflat.plans import quarantine as Q
 from normflat.plans import reports as R
 from normflat.plans import sheet as S
-from normflat.session import materialize, scratch_path
-from normflat.sources.tables import read_export, read_sheet, read_table
+from normflat.session import materialize, scratch_path, ship_package
+from normflat.sources.tables import SHEET_CELLS, read_export, read_sheet, read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -335,3 +336,9 @@ def storage_footprint(spark: SparkSession, folder: str) -> DataFrame:
 def orphans_claimed_by_next_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stored child rows that a coming load would attach to a new company."""
     return K.orphans_claimed_by_next_load(read_export(spark, folder))
+
+
+def export_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stored companies to workbooks that load again unchanged, and read the workbooks back."""
+    ship_package(spark)
+    return export.export_companies(read_export(spark, folder), scratch_path(spark, "export"))[0].select(*SHEET_CELLS)

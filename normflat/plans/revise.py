@@ -75,19 +75,18 @@ def without_companies(store: Store, path: str, companies: DataFrame, batch_id: s
     """
     revised = Store(store.spark, path)
     gone = bounded_broadcast(materialize(companies.select("company_id").distinct(), "gone"))
-    for name in dict.fromkeys(c.table_name for c in store.commits()):
-        for commit in store.commits(name):
-            rows = store.read_commit(commit)
-            kept = rows
-            if name in LOAD_ORDER and commit.rows and batch_id in (None, commit.batch_id):
-                key = F.col("id" if name == "Company" else "company_id")
-                named = rows.withColumn("_company", key).join(gone.withColumnRenamed("company_id", "_company"), "_company", "left_semi")
-                kept = rows if named.isEmpty() else rows.withColumn("_company", key).join(
-                    gone.withColumnRenamed("company_id", "_company"), "_company", "left_anti").drop("_company")
-            if kept is rows:
-                revised.refer(store, commit)
-            else:
-                revised.append(name, kept, commit.batch_id)
+    for commit in store.commits():  # in their order, so that each keeps its number
+        name, rows = commit.table_name, store.read_commit(commit)
+        kept = rows
+        if name in LOAD_ORDER and commit.rows and batch_id in (None, commit.batch_id):
+            key = F.col("id" if name == "Company" else "company_id")
+            named = rows.withColumn("_company", key).join(gone.withColumnRenamed("company_id", "_company"), "_company", "left_semi")
+            kept = rows if named.isEmpty() else rows.withColumn("_company", key).join(
+                gone.withColumnRenamed("company_id", "_company"), "_company", "left_anti").drop("_company")
+        if kept is rows:
+            revised.refer(store, commit)
+        else:
+            revised.append(name, kept, commit.batch_id)
     return revised
 
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from normflat.plans import combine, load, quarantine, revise, salvage
+from normflat.plans import combine, load, quarantine, revise, salvage, withdraw
 from normflat.plans.constraints import CHILD_TABLES
 from normflat.session import scratch_path
 from normflat.sources.store import FLAT_TABLE, Store
@@ -138,3 +138,27 @@ def test_a_partly_filled_dimension_stays_as_it_is(spark, dims):
     store.append("Country", dims[0].limit(2), "by-hand")
     load.seed_dimensions(store, *dims)
     assert store.read("Country").count() == 2 and store.read("Engine").count() == dims[1].count()
+
+
+def test_withdrawn_workbooks_leave_nothing_but_earlier_rows(spark, dims):
+    store = new_store(spark, {"Company": [(0, "Old", "A B", 1, DAY, True)], "Model": [(0, 1, "orphan")], "Headquarter": [(0, 1, 1, "Orphan"), (1, 0, 1, "P")]})
+    good = {"country": "Germany"}
+    sheet = rows(spark, *[good | {"src_file": f} for f in ("a", "b", "b", "c")], {"src_file": "faulty"})
+    load.normalize_batch(store, sheet, *dims, batch_id="load")
+    load.flat_upsert(store)
+    before, late = contents(store), spark.createDataFrame([("a",), ("b",), ("b",), ("faulty",), ("unknown",)], "src_file string")
+    assert before["Company"].total() == 5
+
+    revised, removed = withdraw.withdraw_workbooks(store, scratch_path(spark, "kept"), late, "load")
+    # The company of workbook "a" took the id of the orphans, so it had two headquarters in the flat table.
+    assert sorted(tuple(r) for r in removed.collect()) == [("a", 1, 2, 1, 1, 2, 1, 2), ("b", 2, 4, 2, 2, 4, 2, 2)]
+    after = contents(revised)
+    assert {r[0] for r in after["Company"]} == {0, 4} and contents(store) == before
+    assert {r[1] for r in after["Headquarter"]} == {0, 1, 4} and (0, 1, "orphan") in after["Model"]
+    assert all(not after[name] - before[name] for name in LOAD_ORDER)
+    flat = revised.read_parts(load.FLAT_BY_COMPANY)
+    assert {r["company_id"] for r in flat.collect()} == {0, 4}
+    assert load.flat_drift(flat, load.flat_rows(revised.tables())).count() == 0 and load.merge_flat(revised) == 0
+
+    again, nothing = withdraw.withdraw_workbooks(revised, scratch_path(spark, "kept"), late, "load")
+    assert nothing.count() == 0 and contents(again) == after
