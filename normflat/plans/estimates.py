@@ -110,8 +110,8 @@ def ev_features(company: DataFrame, link: DataFrame, model: DataFrame, engine: D
     """Per distinct company: label ``ev`` and the allowed features.
 
     Features: the set of linked engine labels (as the sorted list of their
-    engine ids), the number of models and the foundation year. Identifiers, brand and
-    CEO are never used.
+    engine ids), the number of models, the foundation year and the country. Identifiers,
+    brand and CEO are never used.
     """
     c = company.groupBy("id").agg(F.max(F.col("ev").cast("int")).alias("ev"),
                                   F.min(F.year("foundation")).alias("year"),
@@ -128,40 +128,45 @@ def ev_features(company: DataFrame, link: DataFrame, model: DataFrame, engine: D
         F.coalesce("engines", F.lit("")).alias("engines"),
         F.when(n == 0, 0).when(n < 3, 1).when(n < 10, 2).when(n < 50, 3).otherwise(4).alias("model_band"),
         F.coalesce((F.floor(F.col("year") / 25) * 25).cast("int"), F.lit(-1)).alias("era"),
+        F.coalesce("country_id", F.lit(-1)).alias("country_id"),
     )
 
 
+#: The features of each level of the electric-flag model, by the name of its rate.
+EV_LEVELS = {"p1": ["engines"], "p2": ["engines", "model_band", "era"], "p3": ["engines", "model_band", "era", "country_id"]}
+
+
 def fit_ev_model(features: DataFrame, strength: float = 20.0) -> DataFrame:
     """Smoothed electric rates per feature cell, backed off to coarser cells.
 
-    The model is a hierarchy of exact counts: the global rate, the rate per
-    engine set, and the rate per (engine set, model band, era), each shrunk
-    toward its parent with ``strength`` pseudo-rows. Counts are integers, so
-    the fit does not depend on row order or partitioning.
+    The model is a hierarchy of exact counts: the global rate, the rate per engine set, per
+    (engine set, model band, era) and per those and country, each shrunk toward its parent
+    with ``strength`` pseudo-rows. Counts are integers, so the fit does not depend on row
+    order or partitioning.
     """
     labelled = features.where(F.col("ev").isNotNull())
     g = labelled.agg(F.sum("ev").alias("e"), F.count(F.lit(1)).alias("n")).first()
-    p0 = (float(g["e"] or 0) + 1.0) / (float(g["n"] or 0) + 2.0)
-    by_engines = labelled.groupBy("engines").agg(F.sum("ev").alias("e1"), F.count(F.lit(1)).alias("n1"))
-    by_engines = by_engines.withColumn("p1", (F.col("e1") + F.lit(strength * p0)) / (F.col("n1") + F.lit(strength)))
-    cells = labelled.groupBy("engines", "model_band", "era").agg(F.sum("ev").alias("e2"), F.count(F.lit(1)).alias("n2"))
-    cells = cells.join(by_engines.select("engines", "p1"), "engines", "left")
-    return cells.select("engines", "model_band", "era",
-                        ((F.col("e2") + F.lit(strength) * F.col("p1")) / (F.col("n2") + F.lit(strength))).alias("p2"),
-                        "p1").withColumn("_p0", F.lit(p0))
+    overall = F.lit((float(g["e"] or 0) + 1.0) / (float(g["n"] or 0) + 2.0))
+    model, known, parent = None, [], "p0"
+    for rate, keys in EV_LEVELS.items():
+        counts = labelled.groupBy(*keys).agg(F.sum("ev").alias("_e"), F.count(F.lit(1)).alias("_n"))
+        counts = counts.join(model, known) if known else counts.withColumn("p0", overall)
+        model = counts.withColumn(rate, (F.col("_e") + F.lit(strength) * F.col(parent)) / (F.col("_n") + F.lit(strength))).drop("_e", "_n")
+        known, parent = keys, rate
+    return model
 
 
 def score_ev(features: DataFrame, model: DataFrame) -> DataFrame:
     """``(company_id, p_ev)`` from the most specific cell of the model that exists."""
-    first = model.select("_p0").first()
-    base = float(first["_p0"]) if first else 0.5
-    per_engines = model.select("engines", "p1").distinct()
-    s = features.join(model.select("engines", "model_band", "era", "p2"), ["engines", "model_band", "era"], "left")
-    s = s.join(per_engines, "engines", "left")
-    return s.select("company_id", F.coalesce("p2", "p1", F.lit(base)).cast("double").alias("p_ev"))
+    first = model.select("p0").first()
+    scored = features
+    for rate, keys in EV_LEVELS.items():
+        scored = scored.join(model.select(*keys, rate).distinct(), keys, "left")
+    rates = [F.col(rate) for rate in reversed(EV_LEVELS)]
+    return scored.select("company_id", F.coalesce(*rates, F.lit(float(first["p0"]) if first else 0.5)).alias("p_ev"))
 
 
 def ev_flag_classifier(company: DataFrame, link: DataFrame, model: DataFrame, engine: DataFrame) -> DataFrame:
     """Fit the electric-maker model on the stored companies and score every one of them."""
     f = ev_features(company, link, model, engine).checkpoint()
-    return score_ev(f, fit_ev_model(f))
+    return score_ev(f, fit_ev_model(f).checkpoint())

@@ -29,7 +29,7 @@ def test_rank_desc_matches_brute_force_on_a_hot_group(spark):
     rows += [(f"g{g}", 10_000 + 100 * g + i, rnd.randrange(0, 5)) for g in range(5) for i in range(20)]
     rows += [("hot", 99_999, None)]
     df = spark.createDataFrame(rows, "g string, k bigint, v bigint")
-    got = {r["k"]: r["rank"] for r in rank_desc(df, ["g"], "v", pieces=16).collect()}
+    got = {r["k"]: r["rank"] for r in rank_desc(df, ["g"], "v", piece_values=6).collect()}
     for g, k, v in rows:
         want = None if v is None else 1 + sum(1 for g2, _, v2 in rows if g2 == g and v2 is not None and v2 > v)
         assert got[k] == want, (g, k, v)
