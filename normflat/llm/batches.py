@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,30 +14,6 @@ from pyspark.sql import functions as F
 #: Texts are processed in groups of about this many bytes, whatever the size of an Arrow batch.
 CHUNK_BYTES = 1 << 20
 
-_shipped: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send the library's source to the Python workers, once per application.
-
-    Does what ``spark-submit --py-files`` does for sessions started without it.
-    """
-    sc = spark.sparkContext
-    if sc.applicationId in _shipped:
-        return
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    if os.path.isdir(package):
-        archive = os.path.join(tempfile.mkdtemp(prefix="normflat-code-"), "normflat_code.zip")
-        with zipfile.ZipFile(archive, "w") as z:
-            for folder, _, names in os.walk(package):
-                for name in names:
-                    if name.endswith(".py"):
-                        full = os.path.join(folder, name)
-                        z.write(full, os.path.relpath(full, os.path.dirname(package)))
-        sc.addPyFile(archive)
-    _shipped.add(sc.applicationId)
-
-
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of an export folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")

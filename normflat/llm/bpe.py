@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from normflat.llm.batches import ranges, read_documents, ship_package, text_chunks
+from normflat.llm.batches import ranges, read_documents, text_chunks
 from normflat.llm.words import Splitter, WordTable, cached_table, cut, special_tokens
+from normflat.session import ship_package
 
 
 def byte_alphabet() -> dict[str, int]:

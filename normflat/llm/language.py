@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from normflat.llm.batches import read_documents, ship_package, text_chunks
+from normflat.llm.batches import read_documents, text_chunks
+from normflat.session import ship_package
 
 BUCKETS = 1 << 14
 ORDERS = (1, 2, 3)

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from normflat.llm.batches import CHUNK_BYTES, read_documents, ship_package, with_id_range
+from normflat.llm.batches import CHUNK_BYTES, read_documents, with_id_range
+from normflat.session import ship_package
 
 BINS, BITS, WIDTH = 256, 4, 5
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)

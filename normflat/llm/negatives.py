@@ -20,9 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from normflat.llm.batches import ship_package
 from normflat.operators.keys import exclusive_running_sums
-from normflat.session import materialize
+from normflat.session import materialize, ship_package
 
 #: Rows of a block, and anchors that are searched for together, at most.
 BLOCK_ROWS, ANCHOR_ROWS = 4096, 1024

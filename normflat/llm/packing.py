@@ -20,10 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normflat.llm.batches import read_documents, ship_package, text_chunks
+from normflat.llm.batches import read_documents, text_chunks
 from normflat.llm.bpe import read_vocabulary
 from normflat.llm.words import cached_table, library_table
-from normflat.session import materialize
+from normflat.session import materialize, ship_package
 
 #: Items that one task packs at once. An item is a row number and a length, some 20 bytes.
 TASK_ITEMS = 500_000

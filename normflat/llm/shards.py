@@ -21,6 +21,8 @@ from normflat.session import materialize
 
 #: Rows that one task permutes at once, in expectation.
 BLOCK_ROWS = 100_000
+#: Larger tables get larger blocks, so that the matrix of counts stays small; only numbers are sorted in a block.
+MOST_BLOCKS = 10_000
 
 
 def draw_hypergeometric(good: int, bad: int, sample: int, rng: random.Random) -> int:
@@ -82,9 +84,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows:
     whole = materialize(rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), F.monotonically_increasing_id().alias("number")), "rows")
     rows = whole.select("number", *[F.xxhash64(F.lit(seed * 3 + k), "number").alias(f"h{k}") for k in range(3)])
     total = rows.count()
+    block_rows = max(block_rows, -(-total // MOST_BLOCKS))
     blocks = max(1, -(-total // block_rows))
     rows = rows.withColumn("block", F.pmod("h0", F.lit(blocks)))
-    sizes = {r["block"]: r["count"] for r in rows.groupBy("block").count().collect()}  # total / block_rows numbers
+    sizes = {r["block"]: r["count"] for r in rows.groupBy("block").count().collect()}  # at most MOST_BLOCKS numbers
     order = sorted(sizes)
     matrix = communication_matrix([sizes[b] for b in order], shards, seed)
     ends = [{"block": b, "ends": [sum(sent[:k + 1]) for k in range(shards)]} for b, sent in zip(order, matrix)]

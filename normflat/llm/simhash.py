@@ -18,9 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normflat.llm.batches import read_documents, ship_package, text_chunks
+from normflat.llm.batches import read_documents, text_chunks
 from normflat.llm.components import components
-from normflat.session import materialize
+from normflat.session import materialize, ship_package
 
 #: Most differing bits that the two-part index finds without a miss.
 MOST_BITS = 3

@@ -24,10 +24,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normflat.llm.batches import read_documents, ship_package, text_chunks, with_id_range
+from normflat.llm.batches import read_documents, text_chunks, with_id_range
 from normflat.llm.bpe import read_vocabulary
 from normflat.llm.words import cached_table, library_table
-from normflat.session import scratch_path
+from normflat.session import scratch_path, ship_package
 
 MAGIC = b"DAC1"
 #: Bits of a bitmap counted by one entry of its rank directory.

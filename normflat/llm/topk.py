@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from normflat.llm.batches import ship_package
-from normflat.session import materialize
+from normflat.session import materialize, ship_package
 
-PIVOTS = 32
+#: Pivots grow with the square root of the table, between these bounds.
+FEWEST_PIVOTS, MOST_PIVOTS = 32, 1024
 #: Vectors per ring, at least; at most so many rings are described to every task.
 RING_ROWS, MOST_RINGS = 2048, 50_000
 QUERY_ROWS = 512
@@ -135,7 +135,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     if not total or asked[0] is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     width = max(1, width, asked[0])
-    chosen = [r["v"] for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").select("v").limit(PIVOTS).collect()]
+    pivots = min(MOST_PIVOTS, max(FEWEST_PIVOTS, math.isqrt(total) // 8))
+    chosen = [r["v"] for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").select("v").limit(pivots).collect()]
     index = _Index(width, max(longest, asked[1]) + 1, np.array([v + [0] * (width - len(v)) for v in chosen], np.int64))
 
     def keyed(rows: DataFrame, query: bool) -> DataFrame:
