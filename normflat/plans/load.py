@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from normflat.plans import constraints as K
 from normflat.plans import denormalize as D
 from normflat.plans import normalize as N
+from normflat.session import materialize
 from normflat.sources.store import FLAT_TABLE, Store
 from normflat.sources.tables import FLAT, LOAD_ORDER
 
@@ -212,24 +213,40 @@ def _in_parts(col: str, parts: list[int]) -> F.Column:
     return cond
 
 
-def rebuild_flat_parts(target: Store, tables: dict[str, DataFrame], parts: list[int], tag: str,
-                       one_copy: bool = True) -> int:
-    """Rewrite the given parts of the company-keyed flat table from ``tables``.
+def rebuild_flat_companies(target: Store, tables: dict[str, DataFrame], companies: DataFrame, tag: str,
+                           one_copy: bool = True) -> int:
+    """Build ``companies`` (their ``company_id``) of the company-keyed flat table anew from ``tables``.
 
-    Each part is rebuilt from scratch, so companies no longer in ``tables``
-    disappear. With ``one_copy`` a company stored twice gets the rows of one
-    copy; without it, its rows repeat as the flat report's do. Only rows of
-    the given id ranges are read.
+    Companies no longer in ``tables`` disappear. The flat rows of all others are
+    copied as they are, in the id ranges that hold a changed one; a range that the
+    flat table never held is built whole. With ``one_copy`` a company stored twice
+    gets the rows of one copy; without it, its rows repeat as the flat report's do.
+    Returns the rows written.
     """
     target.schemas[FLAT_BY_COMPANY] = FLAT_BY_COMPANY_SCHEMA
+    companies = materialize(companies.select("company_id").distinct(), "changed-companies")
+    parts = parts_of(companies)
     if not parts:
         return 0
-    picked = {name: df.where(_in_parts("company_id", parts)) if "company_id" in df.columns else df
-              for name, df in tables.items()}
-    companies = tables["Company"].where(_in_parts("id", parts))
-    picked["Company"] = companies.distinct() if one_copy else companies
-    flat = D.denormalize(picked, keep_id=True).withColumn("_part", _part_of("company_id"))
-    return target.append_parts(FLAT_BY_COMPANY, flat, "_part", parts, batch_id=tag)
+    held = {p for c in target.commits(FLAT_BY_COMPANY) for p in c.covers or []}
+    fresh = _in_parts("company_id", [p for p in parts if p not in held])
+    known = held.intersection(parts)
+
+    def changed(rows: DataFrame) -> DataFrame:
+        rows = rows.where(_in_parts("company_id", parts))
+        if not known:
+            return rows
+        return rows.where(fresh).unionByName(rows.where(~fresh).join(companies, "company_id", "left_semi"))
+
+    picked = {name: changed(df) if "company_id" in df.columns else df for name, df in tables.items()}
+    picked["Company"] = changed(tables["Company"].withColumnRenamed("id", "company_id")).withColumnRenamed("company_id", "id")
+    if one_copy:
+        picked["Company"] = picked["Company"].distinct()
+    flat = D.denormalize(picked, keep_id=True)
+    if known:
+        others = target.read_parts(FLAT_BY_COMPANY).where(_in_parts("company_id", parts))
+        flat = flat.unionByName(others.join(companies, "company_id", "left_anti"))
+    return target.append_parts(FLAT_BY_COMPANY, flat.withColumn("_part", _part_of("company_id")), "_part", parts, batch_id=tag)
 
 
 def parts_of(company_ids: DataFrame) -> list[int]:
@@ -241,15 +258,14 @@ def parts_of(company_ids: DataFrame) -> list[int]:
 def merge_flat(store: Store) -> int:
     """Bring the company-keyed flat table up to date with the store.
 
-    The parts to rewrite are those holding a company touched by store commits
-    newer than the last merge (every part holding a company on the first
-    merge). Returns the rows written.
+    Builds the companies touched by store commits newer than the last merge, or
+    every company on the first merge. Returns the rows written.
     """
     target_commits = store.commits(FLAT_BY_COMPANY)
     upto = max([int(c.batch_id.split("-")[-1]) for c in target_commits], default=-1)
     newest = store.last_seq(exclude=FLAT_BY_COMPANY)
     if not target_commits:
-        parts = parts_of(store.read("Company").select(F.col("id").alias("company_id")))
+        ids = store.read("Company").select(F.col("id").alias("company_id"))
     else:
         fresh = [c for c in store.commits() if c.seq > upto and c.table_name in LOAD_ORDER]
         if not fresh:
@@ -260,8 +276,7 @@ def merge_flat(store: Store) -> int:
             col = "id" if c.table_name == "Company" else "company_id"
             k = df.select(F.col(col).alias("company_id"))
             ids = k if ids is None else ids.unionByName(k)
-        parts = parts_of(ids)
-    return rebuild_flat_parts(store, store.tables(), parts, tag=f"merge-upto-{newest}")
+    return rebuild_flat_companies(store, store.tables(), ids, tag=f"merge-upto-{newest}")
 
 
 def flat_drift(flat: DataFrame, current: DataFrame) -> DataFrame:
@@ -300,12 +315,12 @@ def merge_changes(target: Store, tables: dict[str, DataFrame]) -> DataFrame:
     """Bring the company-keyed flat table of ``target`` in line with ``tables``; returns its rows.
 
     Use this when ``tables`` may have lost or changed rows, which a commit log of
-    appends does not show. Changed companies are replaced and missing ones removed;
+    appends does not show. Changed companies are built anew and missing ones removed;
     only the id ranges that hold one are written.
     """
     target.schemas[FLAT_BY_COMPANY] = FLAT_BY_COMPANY_SCHEMA
     changed = flat_drift(target.read_parts(FLAT_BY_COMPANY), flat_rows(tables))
-    rebuild_flat_parts(target, tables, parts_of(changed), tag=f"merge-upto-{target.last_seq(exclude=FLAT_BY_COMPANY)}")
+    rebuild_flat_companies(target, tables, changed, tag=f"merge-upto-{target.last_seq(exclude=FLAT_BY_COMPANY)}")
     return target.read_parts(FLAT_BY_COMPANY)
 
 

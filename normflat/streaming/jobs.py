@@ -94,8 +94,7 @@ def start_flat_refresh(touched: DataFrame, tables: Callable[[], dict[str, DataFr
     """
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        parts = L.parts_of(batch.where(F.col("company_id").isNotNull()))
-        L.rebuild_flat_parts(target, tables(), parts, tag=f"refresh-{epoch}", one_copy=False)
+        L.rebuild_flat_companies(target, tables(), batch, tag=f"refresh-{epoch}", one_copy=False)
 
     w = touched.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")

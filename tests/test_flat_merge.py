@@ -45,6 +45,18 @@ def test_merge_inserts_updates_and_removes(spark):
     assert load.merge_changes(store, tables(spark, [], [])).count() == 0
 
 
+def test_only_changed_companies_are_built_anew(spark):
+    store = Store(spark, scratch_path(spark, "store"))
+    load.merge_changes(store, tables(spark, [(1, "One"), (2, "Two"), (3, "Three")], [(1, 1, "a"), (2, 2, "b")]))
+    far = 3 * load.FLAT_PART_SPAN
+    now = tables(spark, [(1, "Uno"), (2, "Due"), (far, "Far"), (far + 1, "Further")], [(1, 1, "a"), (3, 2, "c")])
+    touched = spark.createDataFrame([(2,), (2,), (far,), (None,)], "company_id long")
+    load.rebuild_flat_companies(store, now, touched, "refresh-0")
+    rows = Counter((r["company_id"], r["brand"], r["models"]) for r in store.read_parts(load.FLAT_BY_COMPANY).collect())
+    # Companies 1 and 3 were not named, so their rows stay; the far range is new and therefore built whole.
+    assert rows == Counter([(1, "One", "a"), (2, "Due", "c"), (3, "Three", None), (far, "Far", None), (far + 1, "Further", None)])
+
+
 def test_income_outliers_lie_outside_the_band(spark):
     rnd = random.Random(4)
     rows = [(i, 2000 + i % 2, rnd.randrange(-500, 500)) for i in range(3000)] + [(1, 2000, None), (9, 2009, 5), (9, 2009, 5)]
