@@ -84,7 +84,8 @@ def close_pairs(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     near = F.bit_count(F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))) <= most_bits
 
     def join(left: DataFrame, right: DataFrame, once) -> DataFrame:
-        met = left.alias("l").join(right.alias("r"), (F.col("l.key") == F.col("r.key")) & once & near)
+        # A row makes 33 keys for each half, which size estimates do not see, so a broadcast must be ruled out.
+        met = left.alias("l").join(right.alias("r").hint("merge"), (F.col("l.key") == F.col("r.key")) & once & near)
         return met.select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
 
     return join(whole, whole, F.col("l.fingerprint") < F.col("r.fingerprint")).union(

@@ -89,6 +89,13 @@ def test_close_fingerprints_are_all_found(spark):
         simhash.close_pairs(spark.createDataFrame([(1, 1)], "fingerprint long, node long"), 4)
 
 
+def test_fingerprint_keys_are_never_broadcast(spark):
+    """Each fingerprint makes dozens of keys, so even a small table would fill the driver."""
+    prints = spark.range(1000).selectExpr("xxhash64(id) AS fingerprint", "id AS node")
+    pairs = simhash.close_pairs(prints)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(60)] + [(100, 100 + k) for k in range(50)] + [(200, 201), (201, 200), (300, 300), (None, 1)]
     got = {r["node"]: r["component"] for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
