@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from normflat.operators.lookups import decode_lookup
 from normflat.plans.reports import company_countries
+from normflat.session import materialize
 
 
 def approx_distinct_models_by_country(model: DataFrame, company: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -82,21 +83,22 @@ def founder_linked_groups(founder: DataFrame, company: DataFrame) -> DataFrame:
     label. The jump halves the remaining distance along a chain, so the
     rounds grow with the logarithm of the longest chain, not its length.
     Every step is an aggregate or an equi-join (names shared by many
-    companies combine map-side); each round ends with a checkpoint so the
-    lineage stays one round long. Labels only decrease, so the loop ends,
-    when a round changes none.
+    companies combine map-side). Each round is written and read back, so the
+    lineage stays one round long and sizes are those of files; a checkpoint
+    would keep the estimate of its plan, whose digits multiply with every
+    round. Labels only decrease, so the loop ends, when a round changes none.
     """
-    pairs = founder_links(founder, company).checkpoint()
-    labels = pairs.select("company_id").distinct().withColumn("label", F.col("company_id")).checkpoint()
+    pairs = materialize(founder_links(founder, company), "founder-links")
+    labels = materialize(pairs.select("company_id").distinct().withColumn("label", F.col("company_id")), "labels")
     while True:
-        name_min = pairs.join(labels, "company_id").groupBy("name").agg(F.min("label").alias("nl"))
+        name_min = pairs.join(labels.hint("merge"), "company_id").groupBy("name").agg(F.min("label").alias("nl"))
         cand = pairs.join(name_min, "name").groupBy("company_id").agg(F.min("nl").alias("cl"))
         step = labels.join(cand, "company_id", "left").select(
             "company_id", F.least("label", F.coalesce("cl", "label")).alias("label"),
             F.col("label").alias("_old"))
         hop = step.select(F.col("company_id").alias("_via"), F.col("label").alias("_hop"))
-        new = step.join(hop, step["label"] == hop["_via"], "left").select(
-            "company_id", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old").checkpoint()
+        new = materialize(step.join(hop.hint("merge"), step["label"] == hop["_via"], "left").select(
+            "company_id", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"), "labels")
         changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new.drop("_old")
         if changed == 0:

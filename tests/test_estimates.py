@@ -113,6 +113,15 @@ def test_founder_groups_follow_long_chains(spark):
     assert got == {i: (0, n) for i in range(n)}
 
 
+def test_founder_groups_keep_size_estimates_short(spark):
+    """Size estimates must not multiply from round to round, or they fill the driver (made-up names)."""
+    from normflat.plans.estimates import founder_linked_groups
+
+    founder = spark.range(60).selectExpr("id", "id DIV 2 AS company_id", "concat('link', (id + 1) DIV 2) AS full_name")
+    groups = founder_linked_groups(founder, spark.range(30))
+    assert groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 500
+
+
 def _auc(scores, labels):
     pos = [s for s, y in zip(scores, labels) if y]
     neg = [s for s, y in zip(scores, labels) if not y]
