@@ -7,8 +7,10 @@ import random
 from pyspark.sql import functions as F
 
 from normflat.operators.keys import running_offsets
+from normflat.operators.lookups import attach_to_repeated
 from normflat.operators.ordered_agg import ordered_string_agg
 from normflat.operators.rank import rank_desc
+from tests.conftest import data_dir
 
 
 def test_copies_of_a_hot_row_are_numbered_in_many_groups(spark):
@@ -45,3 +47,29 @@ def test_ordered_string_agg_two_phase_keeps_order_across_chunks(spark):
     assert got[1] == ", ".join(n for _, _, n in sorted(r for r in rows if r[0] == 1))
     assert got[2] == "x"
     assert got[3] is None
+
+
+def test_values_reach_repeated_keys_whether_they_are_few_or_many(spark):
+    rows = [(k, "hot" if k % 10 else f"k{k % 70}") for k in range(2000)] + [(2000, None)]
+    df = spark.createDataFrame(rows, "id long, cell string")
+    values = spark.createDataFrame([("hot", 1), ("k0", 2), ("k10", 3)], "name string, v int")
+    want = {k: {"hot": 1, "k0": 2, "k10": 3}.get(cell) for k, cell in rows}
+    for most in (3, 2):
+        out = attach_to_repeated(df, "cell", values, "name", ["id"], max_rows=most)
+        assert out.columns == ["id", "cell", "name", "v"]
+        got = out.collect()
+        assert len(got) == len(rows) and {r["id"]: r["v"] for r in got} == want
+
+
+def test_sheet_rows_are_not_gathered_by_engine_cell(spark):
+    from normflat.plans.sheet import annotate
+    from normflat.sources.tables import read_table
+
+    sheet, country, engine = (read_table(spark, data_dir("sf0.001"), name) for name in ("maker_sheet", "country_ref", "engine_ref"))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent by their size
+    try:
+        plan = annotate(sheet, country, engine)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert "hashpartitioning(_raw_engines" not in plan
