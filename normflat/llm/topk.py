@@ -4,7 +4,8 @@ With one more coordinate that gives all vectors the same length, the largest inn
 product is the smallest distance. Each vector is keyed by its nearest pivot and its
 distance from it, and sorted by both into rings. A query first searches the rings of
 its own pivot. Its worst score so far then rules out every ring whose distances the
-triangle inequality puts out of reach, and only the others are searched.
+triangle inequality puts out of reach, and only the others are searched. Rings are dealt
+over slices, and each slice gets all queries, which are few beside the vectors.
 """
 
 from __future__ import annotations
@@ -22,9 +23,12 @@ from normflat.session import materialize, ship_package
 
 #: Pivots grow with the square root of the table, between these bounds.
 FEWEST_PIVOTS, MOST_PIVOTS = 32, 1024
-#: Vectors per ring, at least; at most so many rings are described to every task.
-RING_ROWS, MOST_RINGS = 2048, 50_000
-QUERY_ROWS = 512
+#: Vectors per ring and queries searched together, at most.
+RING_ROWS, QUERY_ROWS = 8192, 2048
+#: Queries that one task holds, about.
+TASK_QUERIES = 1 << 17
+#: Stands for no bound: below every score.
+_NONE = -(1 << 63)
 _HIT = "query_id long, vec_id long, score long"
 
 
@@ -53,7 +57,9 @@ class _Index:
 
     def __init__(self, width: int, longest: float, pivots: np.ndarray):
         self.width, self.longest = width, longest  # longest: largest squared length
-        self.exact = longest < 2**52  # inner products are then exact in doubles
+        # No partial sum of an inner product exceeds the product of both lengths, so it is exact in these types.
+        self.kind = np.float32 if longest < 2**24 else np.float64 if longest < 2**52 else np.int64
+        self.stored = np.int16 if longest < 2**30 else np.int64
         self.pivots = self._lifted(pivots)
 
     def _lifted(self, v: np.ndarray) -> np.ndarray:
@@ -67,26 +73,43 @@ class _Index:
         return np.sqrt(np.maximum(0, square))
 
     def scores(self, queries: np.ndarray, v: np.ndarray) -> np.ndarray:
-        if self.exact:
-            return (queries.astype(np.float64) @ v.astype(np.float64).T).astype(np.int64)
-        return queries @ v.T
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v: np.ndarray, k: int) -> pa.RecordBatch:
-        """The best ``k`` of a ring for each query; ``ids`` ascend, so ties go to the smaller."""
-        scores = self.scores(queries, v)
-        rows, found, best = [], [], []
-        for q, own in enumerate(scores):
-            if len(own) > k + 1:  # one more, as the query itself may be among them
-                worst = np.partition(own, len(own) - k - 1)[len(own) - k - 1]
-                near = np.flatnonzero(own >= worst)
-            else:
-                near = np.arange(len(own))
-            near = near[ids[near] != query_ids[q]]
-            near = near[np.argsort(-own[near], kind="stable")][:k]
-            rows.append(np.full(len(near), query_ids[q]))
-            found.append(ids[near])
-            best.append(own[near])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x or [np.zeros(0, np.int64)]), pa.int64()) for x in (rows, found, best)], names=["query_id", "vec_id", "score"])
+        return queries.astype(self.kind) @ v.astype(self.kind).T
+
+    def reach(self, queries: np.ndarray, worst: np.ndarray, cell: int, low: float, high: float) -> np.ndarray:
+        """Whether a ring around pivot ``cell`` can hold a score of at least ``worst``, for each query."""
+        q, pivot = queries.astype(np.float64), self.pivots[cell]
+        square = (q * q).sum(axis=1)
+        far = np.sqrt(np.maximum(0, square + (pivot * pivot).sum() - 2 * q @ pivot[:-1]))
+        gap = np.maximum(0, np.maximum(low - far, far - high) - 1e-3)
+        return (square + self.longest - gap * gap) / 2 + 1 >= worst
+
+
+class _Best:
+    """The best ``k`` partners found so far for each of a group of queries."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, worst: np.ndarray, k: int):
+        self.ids, self.queries, self.worst, self.k = ids, queries, worst.copy(), k
+        self.row, self.found, self.score = (np.zeros(0, np.int64) for _ in range(3))
+
+    def add(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the scores of vectors ``ids`` for the queries at ``rows``; ties go to the smaller id."""
+        some = np.flatnonzero(scores.max(axis=1) >= self.worst[rows].astype(scores.dtype))
+        if not len(some):
+            return
+        at, column = np.nonzero(scores[some] >= self.worst[rows[some]].astype(scores.dtype)[:, None])
+        row, found, score = rows[some][at], ids[column], scores[some[at], column].astype(np.int64)
+        other = found != self.ids[row]
+        row, found, score = (np.concatenate([old, new[other]]) for old, new in ((self.row, row), (self.found, found), (self.score, score)))
+        order = np.lexsort((found, -score, row))
+        row = row[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        kept = order[place < self.k]
+        full = order[place == self.k - 1]
+        self.worst[row[place == self.k - 1]] = score[full]
+        self.row, self.found, self.score = row[place < self.k], found[kept], score[kept]
+
+    def hits(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (self.ids[self.row], self.found, self.score)], names=["query_id", "vec_id", "score"])
 
 
 def _bytes(*arrays: np.ndarray) -> list[bytes]:
@@ -110,7 +133,7 @@ def _rings(keyed: DataFrame, index: _Index, rows: int) -> DataFrame:
                 held = tuple(x[len(ids):] for x in held)
                 order = np.argsort(ids, kind="stable")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([label + made]), pa.array([cell[0]], pa.int32()), pa.array([far.min()]), pa.array([far.max()]), *[pa.array([x]) for x in _bytes(ids[order], v[order])]],
+                    [pa.array([label + made]), pa.array([cell[0]], pa.int32()), pa.array([far.min()]), pa.array([far.max()]), *[pa.array([x]) for x in _bytes(ids[order], v[order].astype(index.stored))]],
                     names=["ring", "cell", "low", "high", "ids", "vectors"])
                 made += 1
 
@@ -149,45 +172,64 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
         return rows.select("vec_id", "v").mapInArrow(run, "vec_id long, v array<long>, cell int, far double")
 
-    rings = materialize(_rings(keyed(vectors, False), index, max(RING_ROWS, math.ceil(total / MOST_RINGS))), "rings")
+    rings = materialize(_rings(keyed(vectors, False), index, RING_ROWS), "rings")
     asked = materialize(_rings(keyed(queries, True), index, QUERY_ROWS), "asked")
 
     def unpack(ids: pa.Scalar, v: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-        return np.frombuffer(ids.as_py(), np.int64), np.frombuffer(v.as_py(), np.int64).reshape(-1, width)
+        return np.frombuffer(ids.as_py(), np.int64), np.frombuffer(v.as_py(), index.stored).reshape(-1, width)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for q_ids, q, ids, v in zip(*batch.columns):
-                yield index.search(*unpack(q_ids, q), *unpack(ids, v), k)
+                (q_ids, q), (ids, v) = unpack(q_ids, q), unpack(ids, v)
+                best = _Best(q_ids, q, np.full(len(q), _NONE), k)
+                best.add(np.arange(len(q)), ids, index.scores(q, v))
+                yield best.hits()
 
     own = asked.select("cell", F.col("ids").alias("q_ids"), F.col("vectors").alias("q"))
-    columns = ["q_ids", "q", "ids", "vectors"]
-    near = materialize(_best(own.join(rings, "cell").select(columns).mapInArrow(search, _HIT), k), "near")
+    near = materialize(_best(own.join(rings, "cell").select("q_ids", "q", "ids", "vectors").mapInArrow(search, _HIT), k), "near")
     # A query whose pivot has fewer than k vectors has no bound yet.
     worst = near.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("worst"))
-    described = [(r["ring"], r["cell"], r["low"], r["high"]) for r in rings.select("ring", "cell", "low", "high").collect()]  # MOST_RINGS and a few
-    ring, cell, low, high = (np.array(x) for x in zip(*described))
 
-    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each query and ring of another pivot, whether the ring can hold a better score."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, bound, home = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False), batch.column(3).to_numpy()
-            q = _matrix(batch.column(1), width)
-            far = index.distances(q, True)
-            bound = np.where(np.isnan(bound), -np.inf, bound)
-            square = (q.astype(np.float64) ** 2).sum(axis=1)
-            for r in range(len(ring)):
-                gap = np.maximum(0, np.maximum(low[r] - far[:, cell[r]], far[:, cell[r]] - high[r]) - 1e-3)
-                best = (square + index.longest - gap * gap) / 2
-                at = np.flatnonzero((best + 1 >= bound) & (home != cell[r]))
-                for a in range(0, len(at), QUERY_ROWS):
-                    some = at[a:a + QUERY_ROWS]
-                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (int(ring[r]), *_bytes(ids[some], q[some]))], names=["ring", "q_ids", "q"])
+            for at in range(0, batch.num_rows, QUERY_ROWS):
+                ids, v, home, bound = batch.slice(at, QUERY_ROWS).columns
+                packed = _bytes(ids.to_numpy(), _matrix(v, width).astype(index.stored), home.to_numpy().astype(np.int64), bound.to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in packed], names=["ids", "vectors", "home", "worst"])
 
     home = keyed(queries, True).select("vec_id", "v", "cell")
-    bounded = home.join(worst, home["vec_id"] == worst["query_id"], "left").select("vec_id", "v", F.col("worst").cast("double"), "cell")
-    visits = bounded.mapInArrow(reach, "ring long, q_ids binary, q binary")
-    far = visits.join(rings.select("ring", "ids", "vectors"), "ring").select(columns).mapInArrow(search, _HIT)
+    bounded = home.join(worst, home["vec_id"] == worst["query_id"], "left").select("vec_id", "v", "cell", F.coalesce("worst", F.lit(_NONE)).alias("worst"))
+    groups = materialize(bounded.mapInArrow(pack, "ids binary, vectors binary, home binary, worst binary"), "groups")
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Search the rings of a task for its queries, which come first, but for those of a query's own pivot."""
+        held = []
+        for batch in batches:
+            for row in zip(*batch.columns):
+                cell, low, high, home, bound = (x.as_py() for x in row[:5])
+                ids, v = unpack(*row[5:])
+                if home is not None:
+                    held.append((_Best(ids, v, np.frombuffer(bound, np.int64), k), np.frombuffer(home, np.int64)))
+                    continue
+                for best, own in held:
+                    rows = np.flatnonzero((own != cell) & index.reach(best.queries, best.worst, cell, low, high))
+                    if len(rows):
+                        best.add(rows, ids, index.scores(best.queries[rows], v))
+        for best, _ in held:
+            yield best.hits()
+
+    # Part p of the queries meets slice s of the rings in task p * slices + s.
+    slices, parts = 2 * spark.sparkContext.defaultParallelism, math.ceil(groups.count() * QUERY_ROWS / TASK_QUERIES)
+    columns = ["cell", "low", "high", "home", "worst", "ids", "vectors"]
+    none = F.lit(None)
+    part, piece = F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"), F.pmod(F.xxhash64("ring"), F.lit(slices)).cast("int")
+    left = groups.select(F.explode(F.sequence(part * slices, part * slices + (slices - 1))).alias("task"), F.lit(0).alias("kind"),
+                         none.cast("int").alias("cell"), none.cast("double").alias("low"), none.cast("double").alias("high"), *columns[3:])
+    right = rings.select(F.explode(F.sequence(piece, piece + slices * (parts - 1), F.lit(slices))).alias("task"), F.lit(1).alias("kind"),
+                         *columns[:3], none.cast("binary").alias("home"), none.cast("binary").alias("worst"), *columns[5:])
+    dealt = left.union(right).repartitionById(parts * slices, "task").sortWithinPartitions("kind")
+    far = dealt.select(columns).mapInArrow(others, _HIT)
     return _best(near.select("query_id", "vec_id", "score").union(far), k).select("query_id", "rank", "vec_id", "score")
 
 

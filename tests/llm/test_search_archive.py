@@ -31,6 +31,18 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert got == sorted(want)
 
 
+def test_search_of_many_rings_keeps_the_best_of_all():
+    """A task hands on ten partners of a query in all, not ten of each ring."""
+    rng = np.random.default_rng(4)
+    queries, vectors = rng.integers(-9, 9, (3, 5)), rng.integers(-9, 9, (400, 5))
+    best = topk._Best(np.array([7, 50, 399]), queries, np.full(3, topk._NONE), 10)
+    for at in range(0, 400, 50):
+        best.add(np.arange(3), np.arange(at, at + 50), (queries @ vectors[at:at + 50].T).astype(np.float32))
+    want = [(q, i, int(s)) for q, own in zip([7, 50, 399], queries @ vectors.T)
+            for s, i in sorted(((s, i) for i, s in enumerate(own) if i != q), key=lambda x: (-x[0], x[1]))[:10]]
+    assert [tuple(r.values()) for r in best.hits().to_pylist()] == want
+
+
 def test_top_k_with_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1, 2]), (1, [3, 4])], "vec_id long, v array<long>")
     assert [tuple(r) for r in topk.top_k(few, few.where("vec_id = 0")).collect()] == [(0, 1, 1, 11)]
