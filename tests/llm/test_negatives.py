@@ -57,3 +57,20 @@ def test_reading_stops_at_the_threshold():
     window = np.array([[0]]), np.array([[10**9]])
     hits = list(negatives.search(block, np.array([-1]), np.array([0]), np.array([[3, -3, 3]]), *window, 1, True))
     assert [h[2].tolist() for h in hits] == [[17]] and sum(map(len, asked)) < 100
+
+
+def test_an_anchor_keeps_few_partners_of_many_blocks():
+    rng = np.random.default_rng(2)
+    v = rng.integers(-9, 10, (3000, 4))
+    v[500:2500] = v[7]  # many equal scores
+    labels = np.arange(3000) % 3
+    ids, low, high = np.arange(5), np.full((5, 2), 0), np.array([[60, 20]] * 5)
+    best = negatives._Best(ids, labels[:5], v[:5], low, high, 3, False)
+    for at in range(0, 3000, 500):
+        part = v[at:at + 500]
+        best.add(negatives.Block(np.arange(at, at + 500), labels[at:at + 500], part, np.argsort(part, axis=0, kind="stable").T.astype("<u2")))
+    expected = []
+    for a in range(5):
+        scored = sorted((-int(v[a] @ v[i]), i) for i in range(3000) if labels[i] != labels[a])
+        expected += [(a, w, i, -s) for w, top in enumerate((60, 20)) for s, i in [x for x in scored if 0 <= -x[0] <= top][:3]]
+    assert sorted(zip(*best.hits().to_pydict().values())) == sorted(expected)
