@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from normflat.functions import columns as C
 from normflat.operators.keys import running_offsets
 from normflat.operators.lookups import attach_to_repeated
 from normflat.operators.ordered_agg import ordered_string_agg
@@ -73,3 +74,11 @@ def test_sheet_rows_are_not_gathered_by_engine_cell(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
     assert "hashpartitioning(_raw_engines" not in plan
+
+
+def test_income_lines_are_read_once_per_field(spark):
+    texts = ["2020: 5\n 2021 :  -7 : x", "2020\n: 3\n2020: \nx: 1\n99999999999: 1\n2020: 1.5", "", None]
+    parsed = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").select("k", C.parse_pairs("t").alias("p"))
+    none = (None, None)
+    assert [r["p"] and [tuple(x) for x in r["p"]] for r in parsed.orderBy("k").collect()] == [[(2020, 5), (2021, -7)], [none] * 6, [none], None]
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") == 2
