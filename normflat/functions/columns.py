@@ -128,6 +128,12 @@ def code_points(c: Column | str) -> Column:
     return F.char_length(_col(c))
 
 
+def row_hashes(columns: list[str]) -> list[Column]:
+    """Two independent 64-bit hashes of a row, in which null differs from any value."""
+    cells = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(F.lit(seed), *cells) for seed in (1, 2)]
+
+
 def _regex_quote(sep: str) -> str:
     special = set(r"\^$.|?*+()[]{}")
     return "".join("\\" + ch if ch in special else ch for ch in sep)

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from normflat.functions import columns as C
+from normflat.operators.lookups import bounded_broadcast
 from normflat.plans import constraints as K
 from normflat.plans import denormalize as D
 from normflat.plans import normalize as N
@@ -214,13 +216,15 @@ def _in_parts(col: str, parts: list[int]) -> F.Column:
 
 
 def rebuild_flat_companies(target: Store, tables: dict[str, DataFrame], companies: DataFrame, tag: str,
-                           one_copy: bool = True) -> int:
+                           one_copy: bool = True, built: DataFrame | None = None) -> int:
     """Build ``companies`` (their ``company_id``) of the company-keyed flat table anew from ``tables``.
 
     Companies no longer in ``tables`` disappear. The flat rows of all others are
     copied as they are, in the id ranges that hold a changed one; a range that the
     flat table never held is built whole. With ``one_copy`` a company stored twice
     gets the rows of one copy; without it, its rows repeat as the flat report's do.
+    ``built`` holds the flat rows of every company of ``tables``, if a caller has them
+    and only ``companies`` differ from the flat table: the ranges are then copied from it.
     Returns the rows written.
     """
     target.schemas[FLAT_BY_COMPANY] = FLAT_BY_COMPANY_SCHEMA
@@ -228,6 +232,15 @@ def rebuild_flat_companies(target: Store, tables: dict[str, DataFrame], companie
     parts = parts_of(companies)
     if not parts:
         return 0
+    if built is None:
+        built = _changed_ranges(target, tables, companies, parts, one_copy)
+    flat = built.where(_in_parts("company_id", parts)).withColumn("_part", _part_of("company_id"))
+    return target.append_parts(FLAT_BY_COMPANY, flat, "_part", parts, batch_id=tag)
+
+
+def _changed_ranges(target: Store, tables: dict[str, DataFrame], companies: DataFrame, parts: list[int],
+                    one_copy: bool) -> DataFrame:
+    """The flat rows of the id ranges ``parts``, of which only ``companies`` and ranges never held are built."""
     held = {p for c in target.commits(FLAT_BY_COMPANY) for p in c.covers or []}
     fresh = _in_parts("company_id", [p for p in parts if p not in held])
     known = held.intersection(parts)
@@ -246,7 +259,7 @@ def rebuild_flat_companies(target: Store, tables: dict[str, DataFrame], companie
     if known:
         others = target.read_parts(FLAT_BY_COMPANY).where(_in_parts("company_id", parts))
         flat = flat.unionByName(others.join(companies, "company_id", "left_anti"))
-    return target.append_parts(FLAT_BY_COMPANY, flat.withColumn("_part", _part_of("company_id")), "_part", parts, batch_id=tag)
+    return flat
 
 
 def parts_of(company_ids: DataFrame) -> list[int]:
@@ -286,41 +299,52 @@ def flat_drift(flat: DataFrame, current: DataFrame) -> DataFrame:
     ``flat_rows``, ``store_rows`` and ``changed_columns``: the columns whose sets
     of distinct values differ. Every step is a combining aggregate, so a company
     with very many rows is never held in one task.
+
+    Companies that differ are found by two 64-bit hashes of each row, so the long texts
+    of all others are never shuffled. Cells are compared for the other columns of the
+    result only: a plan that takes distinct ``company_id`` alone leaves that out.
     """
     cells = list(FLAT.names)
     sides = flat.select("company_id", *cells, F.lit(1).alias("_f"), F.lit(0).alias("_s")).unionByName(
         current.select("company_id", *cells, F.lit(0).alias("_f"), F.lit(1).alias("_s")))
-    rows = sides.groupBy("company_id", *cells).agg(F.sum("_f").alias("_f"), F.sum("_s").alias("_s"))
-    differ = rows.where(F.col("_f") != F.col("_s")).select(F.col("company_id").alias("_id")).distinct()
-    rows = rows.join(differ, F.col("company_id").eqNullSafe(F.col("_id")), "left_semi")
+    a, b = C.row_hashes(cells)
+    rows = sides.groupBy("company_id", a.alias("_a"), b.alias("_b")).agg(F.sum("_f").alias("_f"), F.sum("_s").alias("_s"))
+    differ = materialize(rows.where(F.col("_f") != F.col("_s")).select("company_id").distinct(), "differing-companies")
+    ids = bounded_broadcast(differ.withColumnRenamed("company_id", "_id"), source=differ)
+    rows = sides.join(ids, F.col("company_id").eqNullSafe(F.col("_id")), "left_semi")
     values = rows.select("company_id", "_f", "_s", F.posexplode(F.array(*cells)).alias("_at", "_value"))
     values = values.groupBy("company_id", "_at", "_value").agg(F.sum("_f").alias("_f"), F.sum("_s").alias("_s"))
     one_sided = (F.col("_f") == 0) | (F.col("_s") == 0)
     first = F.col("_at") == 0
-    out = values.groupBy("company_id").agg(
+    found = values.groupBy(F.col("company_id").alias("_id")).agg(
         F.sum(F.when(first, F.col("_f")).otherwise(0)).alias("flat_rows"),
         F.sum(F.when(first, F.col("_s")).otherwise(0)).alias("store_rows"),
         F.array_sort(F.collect_set(F.when(one_sided, F.col("_at")))).alias("_changed"))
     names = F.array(*[F.lit(c) for c in cells])
+    out = differ.join(found, F.col("company_id").eqNullSafe(F.col("_id")), "left")
     return out.select("company_id", "flat_rows", "store_rows",
                       F.transform("_changed", lambda at: F.element_at(names, at + 1)).alias("changed_columns"))
 
 
 def flat_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """The company-keyed flat rows of ``tables``, with one copy of each company."""
-    return D.denormalize({**tables, "Company": tables["Company"].distinct()}, keep_id=True)
+    """The company-keyed flat rows of ``tables``, with one copy of each company.
+
+    They are written once, as callers compare them and then use them again.
+    """
+    return materialize(D.denormalize({**tables, "Company": tables["Company"].distinct()}, keep_id=True), "flat-rows")
 
 
 def merge_changes(target: Store, tables: dict[str, DataFrame]) -> DataFrame:
     """Bring the company-keyed flat table of ``target`` in line with ``tables``; returns its rows.
 
     Use this when ``tables`` may have lost or changed rows, which a commit log of
-    appends does not show. Changed companies are built anew and missing ones removed;
-    only the id ranges that hold one are written.
+    appends does not show. All companies are built once and compared; only the id
+    ranges that hold a changed or missing one are written.
     """
     target.schemas[FLAT_BY_COMPANY] = FLAT_BY_COMPANY_SCHEMA
-    changed = flat_drift(target.read_parts(FLAT_BY_COMPANY), flat_rows(tables))
-    rebuild_flat_companies(target, tables, changed, tag=f"merge-upto-{target.last_seq(exclude=FLAT_BY_COMPANY)}")
+    current = flat_rows(tables)
+    changed = flat_drift(target.read_parts(FLAT_BY_COMPANY), current)
+    rebuild_flat_companies(target, tables, changed, tag=f"merge-upto-{target.last_seq(exclude=FLAT_BY_COMPANY)}", built=current)
     return target.read_parts(FLAT_BY_COMPANY)
 
 

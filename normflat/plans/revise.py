@@ -11,9 +11,10 @@ files of all commits which lose no row, and holds new files for the others only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from normflat.functions.columns import row_hashes
 from normflat.operators.lookups import bounded_broadcast
 from normflat.plans.constraints import CHILD_TABLES
 from normflat.session import materialize
@@ -24,12 +25,6 @@ from normflat.sources.tables import LOAD_ORDER, NORMALIZED
 PARTS = 32
 
 
-def _hashes(columns: list[str]) -> list[Column]:
-    """Two independent 64-bit hashes of a row, in which null differs from any value."""
-    cells = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
-    return [F.xxhash64(F.lit(seed), *cells) for seed in (1, 2)]
-
-
 def company_digests(tables: dict[str, DataFrame]) -> DataFrame:
     """``company_id`` and two 64-bit hashes, ``a`` and ``b``, of all that the store holds about each company.
 
@@ -40,7 +35,7 @@ def company_digests(tables: dict[str, DataFrame]) -> DataFrame:
     """
     sums = None
     for name in CHILD_TABLES:
-        a, b = _hashes([c for c in NORMALIZED[name].names if c not in ("id", "company_id")])
+        a, b = row_hashes([c for c in NORMALIZED[name].names if c not in ("id", "company_id")])
         # Each table's hashes are mixed with its name, so that rows of different tables never cancel out.
         part = tables[name].select("company_id", F.xxhash64(F.lit(name), a).alias("a"), F.xxhash64(F.lit(name), b).alias("b"))
         sums = part if sums is None else sums.unionByName(part)
@@ -48,7 +43,7 @@ def company_digests(tables: dict[str, DataFrame]) -> DataFrame:
     sums = sums.groupBy("company_id").agg(F.sum(F.col("a").cast(wide)).alias("sum_a"), F.sum(F.col("b").cast(wide)).alias("sum_b"), F.count(F.lit(1)).alias("n"))
     own = [c for c in NORMALIZED["Company"].names if c != "id"]
     rows = tables["Company"].distinct().join(sums, F.col("id") == F.col("company_id"), "left").drop("company_id")
-    a, b = _hashes([*own, "sum_a", "sum_b", "n"])
+    a, b = row_hashes([*own, "sum_a", "sum_b", "n"])
     return rows.select(F.col("id").alias("company_id"), a.alias("a"), b.alias("b"))
 
 

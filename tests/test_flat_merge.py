@@ -57,6 +57,29 @@ def test_only_changed_companies_are_built_anew(spark):
     assert rows == Counter([(1, "One", "a"), (2, "Due", "c"), (3, "Three", None), (far, "Far", None), (far + 1, "Further", None)])
 
 
+def test_a_merge_builds_the_report_once_and_compares_no_cells(spark, monkeypatch):
+    built, denormalize = [], load.D.denormalize
+    monkeypatch.setattr(load.D, "denormalize", lambda *a, **b: built.append(a) or denormalize(*a, **b))
+    store = Store(spark, scratch_path(spark, "store"))
+    flat = load.merge_changes(store, tables(spark, [(1, "One"), (2, "Two")], [(1, 1, "a")]))
+    assert len(built) == 1
+    drift = load.flat_drift(flat, load.flat_rows(tables(spark, [(1, "One")], [(1, 1, "b")])))
+    ids = drift.select("company_id").distinct()
+    assert {r["company_id"] for r in ids.collect()} == {1, 2}
+    assert "Generate" not in ids._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_drift_counts_repeated_rows_and_tells_nulls_apart(spark):
+    def flat(*rows):
+        cells = len(load.FLAT.names) - 2
+        return spark.createDataFrame([(i, a, b, *[None] * cells) for i, a, b in rows], load.FLAT_BY_COMPANY_SCHEMA)
+
+    old = flat((1, "a", None), (2, "a", None), (2, "a", None), (3, "a", "b"), (3, None, None), (None, "a", "b"), (5, "", None))
+    new = flat((1, None, "a"), (2, "a", None), (3, None, None), (3, "a", "b"), (None, "a", "c"), (5, None, None))
+    drift = {r["company_id"]: (r["flat_rows"], r["store_rows"], r["changed_columns"]) for r in load.flat_drift(old, new).collect()}
+    assert drift == {1: (1, 1, ["brand", "models"]), 2: (2, 1, []), None: (1, 1, ["models"]), 5: (1, 1, ["brand"])}
+
+
 def test_income_outliers_lie_outside_the_band(spark):
     rnd = random.Random(4)
     rows = [(i, 2000 + i % 2, rnd.randrange(-500, 500)) for i in range(3000)] + [(1, 2000, None), (9, 2009, 5), (9, 2009, 5)]
