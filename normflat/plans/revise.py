@@ -53,9 +53,8 @@ def reloaded_companies(tables: dict[str, DataFrame]) -> DataFrame:
     A company id whose repeated rows differ is no copy of another, as it stands for
     more than one company.
     """
-    digests = materialize(company_digests(tables), "digests")
-    unclear = digests.groupBy("company_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    clear = digests.join(unclear, "company_id", "left_anti").withColumn("part", F.pmod("company_id", F.lit(PARTS)))
+    once = company_digests(tables).groupBy("company_id").agg(F.min("a").alias("a"), F.min("b").alias("b"), F.count(F.lit(1)).alias("n"))
+    clear = materialize(once.where("n = 1").drop("n"), "digests").withColumn("part", F.pmod("company_id", F.lit(PARTS)))
     groups = clear.groupBy("a", "b").agg(F.min("company_id").alias("kept_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
     groups = groups.select("a", "b", "kept_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"))
     return clear.join(groups, ["a", "b", "part"]).where("company_id > kept_id").select("company_id", "kept_id")

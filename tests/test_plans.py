@@ -7,6 +7,8 @@ import re
 import pytest
 
 from normflat import jobs
+from normflat.plans import revise
+from normflat.sources.tables import read_export
 from tests.conftest import data_dir
 
 READ_ONLY = [
@@ -29,6 +31,13 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_of(df, name: str) -> int:
+    """How often the plan of ``df`` reads files below a folder or file whose name starts with ``name``."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    relations = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    return sum(f"/{name}" in leaf.relation().location().rootPaths().mkString(" ") for leaf in relations)
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_plan_shape(spark, name):
     plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
@@ -58,3 +67,7 @@ def test_null_filters_reach_the_scan(spark):
     plan = plan_of(jobs.approx_income_quantiles(spark, data_dir("sf0.001")))
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
     assert pushed and all("IsNotNull(income)" in p for p in pushed)
+
+
+def test_copies_are_found_in_two_scans_of_the_digests(spark):
+    assert scans_of(revise.reloaded_companies(read_export(spark, data_dir("sf0.001"))), "digests") == 2
