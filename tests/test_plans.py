@@ -7,8 +7,8 @@ import re
 import pytest
 
 from normflat import jobs
-from normflat.plans import revise
-from normflat.sources.tables import read_export
+from normflat.plans import normalize, revise, sheet
+from normflat.sources.tables import read_export, read_table
 from tests.conftest import data_dir
 
 READ_ONLY = [
@@ -69,5 +69,11 @@ def test_null_filters_reach_the_scan(spark):
     assert pushed and all("IsNotNull(income)" in p for p in pushed)
 
 
+def test_a_load_reads_the_sheet_and_its_parsed_rows_once_per_step(spark):
+    rows, country, engine = (read_table(spark, data_dir("sf0.001"), t) for t in ("maker_sheet", "country_ref", "engine_ref"))
+    assert scans_of(sheet.annotate(rows, country, engine), "maker_sheet") == 1
+    assert scans_of(normalize.keyed_rows(rows, country, engine, normalize.NextKeys()), "parsed") == 1
+
+
 def test_copies_are_found_in_two_scans_of_the_digests(spark):
     assert scans_of(revise.reloaded_companies(read_export(spark, data_dir("sf0.001"))), "digests") == 2
